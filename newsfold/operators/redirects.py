@@ -209,3 +209,34 @@ def approx_chain_length_quantiles(chains: DataFrame, accuracy: int = 10_000) ->
         F.col("_h")[0].alias("p50_hops"), F.col("_h")[1].alias("p95_hops"),
         F.col("_d")[0].alias("p50_ms"), F.col("_d")[1].alias("p95_ms"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Fallbacks from captured interstitial pages
+
+
+def unwrap_urls(urls: DataFrame, param: str = "next_url", host_prefix: str = "consent.") -> DataFrame:
+    """Decode a target hidden in the ``next_url`` parameter of a publisher consent URL.
+
+    A missing parameter or a malformed percent escape keeps the input URL.
+    """
+    url = F.col("url")
+    pattern = rf"[?&]{param}=([^&#]*)"
+    host = url_host(url)
+    decoded = F.try_url_decode(F.regexp_extract(url, pattern, 1))
+    candidate = F.when(F.coalesce(host.startswith(host_prefix), F.lit(False)) & url.rlike(pattern), decoded)
+    unwrapped = F.coalesce(candidate, url)
+    return urls.select("url").distinct().select("url", unwrapped.alias("unwrapped"), (unwrapped != url).alias("changed"))
+
+
+def interstitial_fallback_resolution(resolved: DataFrame, targets: DataFrame) -> DataFrame:
+    """Wrappers the log failed on, resolved from a captured interstitial page where one exists."""
+    failed = resolved.filter(F.col("status").isin("error", "unresolved")).select("run_date", "wrapper_url", "status")
+    pages = targets.groupBy("run_date", F.col("url").alias("wrapper_url")).agg(
+        F.min_by("target", F.struct("edition", "capture_id")).alias("url")
+    )
+    unwrapped = unwrap_urls(pages.select("url"))
+    pages = pages.join(unwrapped, "url", "left")
+    return failed.join(pages, ["run_date", "wrapper_url"], "left").select(
+        "run_date", "wrapper_url", "status", F.col("unwrapped").alias("fallback_url")
+    )
