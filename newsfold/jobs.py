@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 from newsfold.operators import coverage as cov
 from newsfold.operators import pages as pg
 from newsfold.operators import redirects as rd
+from newsfold.operators import reports as rp
+from newsfold.operators import search as se
 from newsfold.operators import stories as st
+from newsfold.plans import daily
+from newsfold.session import store_root
 from newsfold.sources import archive as ar
+from newsfold.sources.store import SnapshotStore
 from newsfold.sources.tables import Tables
+from newsfold.streaming import streams
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -270,8 +276,258 @@ def quarantine_archive_docs(spark, tables_dir):
     return ar.quarantine_archive_docs(_t(spark, tables_dir).archive_docs)
 
 
-def _today(value=None) -> dt.date:
-    return value or dt.datetime.now(dt.timezone.utc).date()
+# ---------------------------------------------------------------------------
+# Reports over the snapshot and the coverage groups
+
+
+def _attached(t: Tables) -> DataFrame:
+    groups = cov.distinct_group_links(pg.extract_coverage_groups(t.captures))
+    return cov.attach_resolved_urls(groups, _resolved(t))
+
+
+def group_link_counts(spark, tables_dir):
+    return rp.group_link_counts(_attached(_t(spark, tables_dir)))
+
+
+def daily_coverage_summary(spark, tables_dir):
+    return rp.daily_coverage_summary(daily_snapshot_build(spark, tables_dir))
+
+
+def publisher_share_by_section(spark, tables_dir):
+    return rp.publisher_share_by_section(daily_snapshot_build(spark, tables_dir))
+
+
+def top_publishers_by_section(spark, tables_dir, k=10):
+    return rp.top_publishers_by_section(publisher_share_by_section(spark, tables_dir), k)
+
+
+def coverage_diff_daily(spark, tables_dir):
+    return rp.coverage_diff_daily(daily_snapshot_build(spark, tables_dir))
+
+
+def approx_distinct_articles_daily(spark, tables_dir):
+    return rp.approx_distinct_articles_daily(daily_snapshot_build(spark, tables_dir))
+
+
+def story_article_overlap(spark, tables_dir, max_df=50, min_shared=2):
+    return rp.story_article_overlap(daily_snapshot_build(spark, tables_dir), max_df, min_shared)
+
+
+def article_reuse_across_stories(spark, tables_dir):
+    return rp.article_reuse_across_stories(daily_snapshot_build(spark, tables_dir))
+
+
+def missing_coverage_report(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    index = st.story_index_build(t.captures, t.tab_targets)
+    flagged = st.apply_exclusions(index, t.excluded_stories)
+    return rp.missing_coverage_report(index, t.captures, flagged)
+
+
+def group_title_frequencies(spark, tables_dir):
+    return rp.group_title_frequencies(distinct_group_links(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Redirect fallbacks
+
+
+def unwrap_urls(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    resolved = _resolved(t).select(F.col("resolved_url").alias("url"))
+    pages = pg.latest_of_kind(t.captures, "interstitial")
+    hrefs = pg.extract_links(pages, ["capture_id"]).select(F.col("href").alias("url"))
+    urls = resolved.union(hrefs).filter(F.col("url").isNotNull())
+    return rd.unwrap_urls(urls)
+
+
+def interstitial_fallback_resolution(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return rd.interstitial_fallback_resolution(_resolved(t), pg.extract_interstitial_target(t.captures))
+
+
+# ---------------------------------------------------------------------------
+# Search
+
+
+def read_search_requests(spark, tables_dir):
+    return se.read_search_requests(_t(spark, tables_dir).search_batches)
+
+
+def with_search_url(spark, tables_dir):
+    requests = se.read_search_requests(_t(spark, tables_dir).search_batches).filter("valid")
+    return se.with_search_url(requests).select("batch_id", "request_pos", "query_full", "search_url")
+
+
+def filter_links_by_domain(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return se.matching_links(se.with_search_url(se.read_search_requests(t.search_batches).filter("valid")),
+                             t.captures)
+
+
+def attach_search_links(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    out = se.attach_search_links(se.read_search_requests(t.search_batches), t.captures)
+    return out.select("batch_id", "request_pos", "query", "domain", "links")
+
+
+def search_hit_counts(spark, tables_dir):
+    return se.search_hit_counts(attach_search_links(spark, tables_dir))
+
+
+def search_challenge_report(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return se.search_challenge_report(se.read_search_requests(t.search_batches), t.captures)
+
+
+def search_domain_hit_rate(spark, tables_dir):
+    return se.search_domain_hit_rate(attach_search_links(spark, tables_dir))
+
+
+def batch_search(spark, tables_dir):
+    """Responses of every valid request; rejected uploads and requests go to the store's quarantine."""
+    t = _t(spark, tables_dir)
+    store = SnapshotStore(spark, store_root(spark, tables_dir, "search"))
+    store.write_quarantine(se.rejected_requests(t.search_batches))
+    out = se.batch_search(t.search_batches, t.captures)
+    out.drop("response_json").write.mode("overwrite").parquet(store.path("responses"))
+    return out
+
+
+def write_search_responses(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    store = SnapshotStore(spark, store_root(spark, tables_dir, "search"))
+    docs = se.response_docs(se.batch_search(t.search_batches, t.captures))
+    docs.write.mode("overwrite").parquet(store.path("response_docs"))
+    return spark.read.parquet(store.path("response_docs"))
+
+
+# ---------------------------------------------------------------------------
+# Archive reports and status
+
+
+def _archive_window(t: Tables):
+    """(start, end, now) of the archive: its first and last day and its last write."""
+    files = ar.archive_files(t.archive_docs)
+    r = files.agg(F.min("run_date").alias("a"), F.max("run_date").alias("b"), F.max("modified_at").alias("m")).first()
+    now = r.m.replace(tzinfo=dt.timezone.utc) if r.m.tzinfo is None else r.m
+    return r.a, r.b, now
+
+
+def run_status(spark, tables_dir, start=None, end=None, now=None, planned=dt.time(16, 0)):
+    t = _t(spark, tables_dir)
+    a, b, m = _archive_window(t)
+    return rp.run_status(ar.manifest_from_archive(t.archive_docs), start or a, end or b, now or m, planned)
+
+
+def archive_audit(spark, tables_dir, start=None, end=None, now=None, planned=dt.time(16, 0)):
+    return run_status(spark, tables_dir, start, end, now, planned)
+
+
+def collection_gaps(spark, tables_dir, start=None, end=None):
+    return rp.collection_gaps(run_status(spark, tables_dir, start, end))
+
+
+def archive_snapshot_consistency(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return rp.archive_snapshot_consistency(ar.read_story_index(t.archive_docs), ar.read_snapshots(t.archive_docs))
+
+
+def archive_vs_rebuild_diff(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return rp.archive_vs_rebuild_diff(ar.read_snapshots(t.archive_docs), daily_snapshot_build(spark, tables_dir))
+
+
+def coverage_cache_orphans(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return rp.coverage_cache_orphans(ar.read_coverages(t.archive_docs, with_path=True),
+                                     ar.read_story_index(t.archive_docs))
+
+
+def archive_import(spark, tables_dir, table_name="newsfold_archive"):
+    """Flat rows of every loadable archived snapshot, written as a partitioned table."""
+    t = _t(spark, tables_dir)
+    store = SnapshotStore(spark, store_root(spark, tables_dir, "archive"))
+    store.write_quarantine(ar.quarantine_archive_docs(t.archive_docs))
+    rows = ar.read_snapshots(t.archive_docs)
+    path = store.path("snapshots")
+    rows.repartition("edition", "run_date").write.mode("overwrite").partitionBy("edition", "run_date").parquet(path)
+    if not spark.catalog.tableExists(table_name):
+        spark.catalog.createTable(table_name, path=path, source="parquet")
+    spark.catalog.recoverPartitions(table_name)
+    spark.catalog.refreshTable(table_name)
+    return spark.read.parquet(path).select(*rows.columns)
+
+
+def quarantine_archive_docs(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    store = SnapshotStore(spark, store_root(spark, tables_dir, "archive"))
+    return store.write_quarantine(ar.quarantine_archive_docs(t.archive_docs))
+
+
+# ---------------------------------------------------------------------------
+# Sinks and incremental jobs (they write to the store under the shared folder)
+
+
+def _store(spark, tables_dir) -> SnapshotStore:
+    return SnapshotStore(spark, store_root(spark, tables_dir, "store"))
+
+
+def write_story_index(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    index = st.story_index_build(t.captures, t.tab_targets)
+    return _store(spark, tables_dir).write_day_docs("index", cov.index_docs(index))
+
+
+def write_coverages(spark, tables_dir):
+    rows = coverage_build(spark, tables_dir)
+    return _store(spark, tables_dir).append_coverage(daily.coverage_documents(rows)).select(
+        "edition", "run_date", "story_id", "doc"
+    )
+
+
+def write_snapshot(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    index = st.story_index_build(t.captures, t.tab_targets)
+    days = index.select("edition", "run_date").distinct()
+    docs = cov.assemble_snapshot(daily_snapshot_build(spark, tables_dir))
+    return _store(spark, tables_dir).write_day_docs("snapshot", docs, days)
+
+
+def _capture_days(t: Tables):
+    r = t.captures.agg(F.max("run_date").alias("d")).first()
+    return r.d
+
+
+def refresh_snapshots(spark, tables_dir, dates=None, today=None, force=False):
+    t = _t(spark, tables_dir)
+    if dates is None:
+        dates = [r.run_date for r in t.captures.select("run_date").distinct().collect()]
+    today = today or _capture_days(t)
+    return daily.refresh_snapshots(spark, t, _store(spark, tables_dir), dates, today, force)
+
+
+def force_rebuild_day(spark, tables_dir, run_date=None, edition=None, allow_past=False, today=None):
+    t = _t(spark, tables_dir)
+    last = _capture_days(t)
+    return daily.force_rebuild_day(t, _store(spark, tables_dir), run_date or last, today or last, edition,
+                                   allow_past)
+
+
+def stream_capture_counts(spark, tables_dir, max_files=None):
+    root = store_root(spark, tables_dir, "stream_capture_counts")
+    return streams.stream_capture_counts(spark, tables_dir, root, max_files=max_files)
+
+
+def stream_resolutions(spark, tables_dir, max_files=None):
+    t = _t(spark, tables_dir)
+    root = store_root(spark, tables_dir, "stream_resolutions")
+    return streams.stream_resolutions(spark, tables_dir, root, t.tolerated_links, max_files=max_files)
+
+
+def stream_snapshots(spark, tables_dir, max_files=None):
+    root = store_root(spark, tables_dir, "stream_snapshots")
+    return streams.stream_snapshots(spark, tables_dir, root, _t(spark, tables_dir), max_files=max_files)
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]

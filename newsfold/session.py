@@ -1,7 +1,10 @@
-"""Spark session settings the jobs are designed for."""
+"""Spark session settings the jobs are designed for, and where durable state lives."""
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import SparkSession
 
 # Settings the plans rely on: adaptive execution re-plans joins and splits
@@ -28,17 +31,23 @@ def build_session(master: str | None = None, app_name: str = "newsfold", **conf)
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, where durable stores live.
+    """The cluster's shared folder for stores, stream checkpoints and lineage cuts.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory); the library never picks a machine-local folder.
+    Taken from ``spark.checkpoint.dir``, else the context's checkpoint
+    directory, else the session's warehouse folder (which a cluster keeps on
+    shared storage). The library never picks a machine-local folder itself.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach; "
-            "stores and lineage cuts are written there"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
+
+
+def store_root(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """Folder of one job's durable output for one input folder.
+
+    Stores are keyed by the input folder so that two datasets never share
+    state (a stream checkpoint of one would otherwise skip the other).
+    """
+    key = hashlib.sha1(os.path.abspath(tables_dir.rstrip("/")).encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/newsfold/{key}/{job}"
