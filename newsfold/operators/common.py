@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a lookup side is broadcast. Beyond it the join
-# falls back to a shuffle join, so the plan stays correct as lists grow.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """A lookup side for a join, left to Spark's size-checked broadcast.
+
+    Fixed lists (exclusions, tolerated links) are tiny, but nothing bounds
+    them. Spark broadcasts a join side only when its estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` at planning time, and adaptive
+    execution re-checks the measured size of the side before switching a
+    shuffle join to a broadcast, so a list that grows falls back to a
+    shuffle join instead of flooding executors. No hint is added here, as a
+    hint would bypass that check.
+    """
+    return df
 
 
 def dense_pos(order_col: str, *partition: str):

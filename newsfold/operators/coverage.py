@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsfold.functions.columns import story_id as story_id_of
-from newsfold.operators.pages import coverage_candidates, latest_of_kind, newest_per
+from newsfold.functions.columns import usable
+from newsfold.operators.pages import coverage_candidates
 from newsfold.operators.stories import apply_exclusions, first_listing_per_id, story_index_build
 
 SNAPSHOT_COLUMNS = ["edition", "run_date", "section_pos", "section", "story_pos", "story_url", "story_id",
@@ -71,9 +72,20 @@ def attach_resolved_urls(group_links: DataFrame, resolved: DataFrame) -> DataFra
 
 
 def story_pages(captures: DataFrame) -> DataFrame:
-    """The page of each (edition, run_date, story_id): newest usable story capture with that id."""
-    pages = latest_of_kind(captures, "story").withColumn("story_id", story_id_of(F.col("url")))
-    return newest_per(pages, ["edition", "run_date", "story_id"])
+    """(edition, run_date, story_id, capture_id): the page of each story id on each day.
+
+    The newest usable story capture whose URL has that id. It is chosen on
+    light columns with an aggregate (combined map-side), so page HTML is
+    not shuffled to make the choice.
+    """
+    rows = captures.filter(F.col("kind") == "story").select(
+        "edition", "run_date", "capture_id", "fetched_at",
+        story_id_of(F.col("url")).alias("story_id"),
+        usable(F.col("html"), F.col("final_url")).alias("_usable"),
+    )
+    return rows.filter("_usable").groupBy("edition", "run_date", "story_id").agg(
+        F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id")
+    )
 
 
 def resolved_coverage(pages: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -84,21 +96,24 @@ def resolved_coverage(pages: DataFrame, resolved: DataFrame) -> DataFrame:
     return attach_resolved_urls(distinct_group_links(cands), resolved)
 
 
-def _coverage_for(items: DataFrame, pages: DataFrame, resolved: DataFrame) -> DataFrame:
+def _coverage_for(items: DataFrame, page_ids: DataFrame, captures: DataFrame, resolved: DataFrame) -> DataFrame:
     """Coverage rows for work items (edition, run_date, story_id, story_url, excluded).
 
     Excluded stories get one row with empty coverage, stories without a
     page one 'missing_coverage' row; others one row per (group, link).
+    Only the pages some work item needs are read with their HTML.
     """
-    page_keys = pages.select("edition", "run_date", "story_id", "capture_id", "url", "final_url", "html")
-    with_page = items.join(page_keys, ["edition", "run_date", "story_id"], "left")
-    wanted = with_page.filter(~F.col("excluded") & F.col("capture_id").isNotNull()).select(
-        "capture_id", "edition", "run_date", "url", "final_url", "html"
-    ).distinct()
+    with_page = items.join(page_ids, ["edition", "run_date", "story_id"], "left")
+    wanted_ids = with_page.filter(~F.col("excluded") & F.col("capture_id").isNotNull()).select("capture_id").distinct()
+    wanted = (
+        captures.filter(F.col("kind") == "story")
+        .select("capture_id", "edition", "run_date", "url", "final_url", "html")
+        .join(wanted_ids, "capture_id", "left_semi")
+    )
     cov = resolved_coverage(wanted, resolved).select(
         "capture_id", "group_pos", "group_title", "link_pos", "link_url", "article_url", F.col("status").alias("_ls")
     )
-    attach = with_page.drop("url", "final_url", "html").join(
+    attach = with_page.join(
         cov, (with_page["capture_id"] == cov["capture_id"]) & ~with_page["excluded"], "left"
     ).drop(cov["capture_id"])
     status = (
@@ -115,7 +130,7 @@ def daily_snapshot_build(captures: DataFrame, tab_targets: DataFrame, resolved:
     if index is None:
         index = story_index_build(captures, tab_targets)
     listed = apply_exclusions(index.filter(F.col("story_url").isNotNull()), excluded_stories)
-    rows = _coverage_for(listed, story_pages(captures), resolved)
+    rows = _coverage_for(listed, story_pages(captures), captures, resolved)
     return rows.select(*SNAPSHOT_COLUMNS)
 
 
@@ -126,7 +141,7 @@ def coverage_build(index: DataFrame, captures: DataFrame, resolved: DataFrame, e
     if saved is not None:
         firsts = firsts.join(saved, ["edition", "run_date", "story_id"], "left_anti")
     items = apply_exclusions(firsts, excluded_stories)
-    rows = _coverage_for(items, story_pages(captures), resolved)
+    rows = _coverage_for(items, story_pages(captures), captures, resolved)
     return rows.select(
         "edition", "run_date", "story_id", "story_url", "group_pos", "group_title", "link_pos",
         F.col("link_url").alias("wrapper_url"), "article_url", "status",

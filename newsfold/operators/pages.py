@@ -83,9 +83,22 @@ def _page_url(df: DataFrame) -> Column:
     return url
 
 
+def parse_partitions(spark) -> int:
+    """Task count of a parsing stage: the configured shuffle width, at least the cluster's cores.
+
+    Parsing is CPU-bound Python, so its input is spread by an explicit
+    hash repartition. Adaptive execution does not merge such a repartition
+    into a few large tasks, which it would otherwise do for pages that are
+    small in bytes but slow to parse.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def _parse_stage(pages: DataFrame, keep: list[str], out_fields: list[T.StructField], extract) -> DataFrame:
     """Run ``extract(tree, base)`` over each page; carry ``keep`` columns onto every row."""
     src = pages.select(*keep, _page_url(pages).alias("_page_url"), F.col("html").alias("_html"))
+    src = src.repartition(parse_partitions(src.sparkSession), "_page_url", keep[0])
     keep_fields = [src.schema[c] for c in keep]
     schema = T.StructType(keep_fields + out_fields)
     out_names = [f.name for f in out_fields]
