@@ -110,8 +110,10 @@ def with_story_id(spark, tables_dir):
 
 
 def section_story_counts(spark, tables_dir):
-    sections, links = _sections_and_links(_t(spark, tables_dir))
-    return st.section_story_counts(sections, links)
+    t = _t(spark, tables_dir)
+    sections, links = _sections_and_links(t)
+    pages = st.section_pages(t.captures, sections).select("edition", "run_date", "section")
+    return st.section_story_counts(sections, links, pages)
 
 
 def story_index_build(spark, tables_dir):
@@ -335,7 +337,7 @@ def group_title_frequencies(spark, tables_dir):
 def unwrap_urls(spark, tables_dir):
     t = _t(spark, tables_dir)
     resolved = _resolved(t).select(F.col("resolved_url").alias("url"))
-    pages = pg.latest_of_kind(t.captures, "interstitial")
+    pages = t.captures.filter(F.col("kind") == "interstitial")
     hrefs = pg.extract_links(pages, ["capture_id"]).select(F.col("href").alias("url"))
     urls = resolved.union(hrefs).filter(F.col("url").isNotNull())
     return rd.unwrap_urls(urls)

@@ -148,37 +148,45 @@ def coverage_diff_daily(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_articles_daily(snapshot: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct articles and hosts per edition and day.
-
-    At ``rsd=0.01`` the sketch keeps exact counts for small cardinalities
-    (sparse representation) and stays well inside a 5% error bound.
+def approx_distinct_articles_daily(snapshot: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimates of distinct articles and hosts per edition and day.
+
+    Uses the mergeable HLL sketches of Apache DataSketches: small sets are
+    held as exact hash lists, so counts below a few hundred come out exact,
+    and at ``lg_config_k=14`` the relative standard error of larger counts
+    is about 0.8%. Daily sketches can be unioned into longer periods with
+    ``hll_union_agg`` without rereading rows.
     """
     rows = snapshot.filter(F.col("article_url").isNotNull()).withColumn(
         "host", F.when(http_scheme(F.col("article_url")), url_host(F.col("article_url"), strip_www=True))
     )
     return rows.groupBy("edition", "run_date").agg(
-        F.approx_count_distinct("article_url", rsd).cast("double").alias("articles"),
-        F.approx_count_distinct("host", rsd).cast("double").alias("hosts"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("article_url", lg_config_k)).cast("double").alias("articles"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("host", lg_config_k)).cast("double").alias("hosts"),
     )
 
 
 def story_article_overlap(snapshot: DataFrame, max_df: int = 50, min_shared: int = 2) -> DataFrame:
     """Pairs of stories on one day sharing at least ``min_shared`` publisher articles.
 
-    Articles listed by more than ``max_df`` stories that day are dropped
-    first, which bounds the pairs any one article can emit; pairs are then
-    counted by a self-join on (day, article).
+    Articles listed by more than ``max_df`` stories that day (stop articles,
+    such as a live-updates page) are dropped first, using per-article counts
+    from a map-side combined aggregate; that bounds the pairs any article can
+    emit to max_df * (max_df - 1) / 2. Pairs are then counted by a self-join
+    on (day, article).
     """
     arts = snapshot.filter((F.col("status") == "ok") & F.col("article_url").isNotNull()).select(
         "edition", "run_date", "story_id", "article_url"
     ).distinct()
-    df_w = Window.partitionBy("edition", "run_date", "article_url")
-    kept = arts.withColumn("_df", F.count(F.lit(1)).over(df_w)).filter(F.col("_df") <= max_df).drop("_df")
+    day_article = ["edition", "run_date", "article_url"]
+    kept_articles = arts.groupBy(*day_article).agg(F.count(F.lit(1)).alias("_df")).filter(
+        F.col("_df") <= max_df
+    )
+    kept = arts.join(kept_articles.select(*day_article), day_article, "left_semi")
     sizes = kept.groupBy("edition", "run_date", "story_id").agg(F.count(F.lit(1)).alias("_n"))
     a = kept.withColumnRenamed("story_id", "story_a")
     b = kept.withColumnRenamed("story_id", "story_b")
-    pairs = a.join(b, ["edition", "run_date", "article_url"]).filter(F.col("story_a") < F.col("story_b"))
+    pairs = a.join(b, day_article).filter(F.col("story_a") < F.col("story_b"))
     shared = pairs.groupBy("edition", "run_date", "story_a", "story_b").agg(F.count(F.lit(1)).alias("shared"))
     shared = shared.filter(F.col("shared") >= min_shared)
     sa = sizes.select("edition", "run_date", F.col("story_id").alias("story_a"), F.col("_n").alias("_na"))

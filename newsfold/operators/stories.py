@@ -26,16 +26,20 @@ def validate_section_urls(sections: DataFrame, prefix: str = TOPIC_PREFIX, stric
     return out
 
 
+def section_pages(captures: DataFrame, sections: DataFrame) -> DataFrame:
+    """(edition, run_date, section, capture_id, final_url, html): each section's latest usable page."""
+    pages = latest_of_kind(captures, "section").select("edition", "run_date", "url", "capture_id", "final_url", "html")
+    targets = sections.select("edition", "run_date", "section", F.col("section_url").alias("url"))
+    return pages.join(targets, ["edition", "run_date", "url"])
+
+
 def section_page_links(captures: DataFrame, sections: DataFrame) -> DataFrame:
     """Anchors of each section's latest usable page (page URL = section URL).
 
     Sections are few per day; joining them to the section pages before
     parsing means only pages that some section points to are parsed.
     """
-    pages = latest_of_kind(captures, "section").select("edition", "run_date", "url", "capture_id", "final_url", "html")
-    targets = sections.select("edition", "run_date", "section", F.col("section_url").alias("url"))
-    joined = pages.join(targets, ["edition", "run_date", "url"])
-    return extract_links(joined, ["edition", "run_date", "section", "capture_id"])
+    return extract_links(section_pages(captures, sections), ["edition", "run_date", "section", "capture_id"])
 
 
 def filter_story_links(links: DataFrame, prefix: str = STORY_PREFIX) -> DataFrame:
@@ -141,12 +145,14 @@ def pending_stories(index: DataFrame, saved: DataFrame) -> DataFrame:
 # Reports over the index
 
 
-def section_story_counts(sections: DataFrame, links: DataFrame, story_prefix: str = STORY_PREFIX) -> DataFrame:
+def section_story_counts(sections: DataFrame, links: DataFrame, pages: DataFrame,
+                         story_prefix: str = STORY_PREFIX) -> DataFrame:
+    """All and distinct story links per section: null without a usable page, 0 for a page without any."""
     story_links = filter_story_links(links, story_prefix)
     counts = story_links.groupBy("edition", "run_date", "section").agg(
         F.count(F.lit(1)).alias("_all"), F.count_distinct("href").alias("_unique")
     )
-    paged = links.select("edition", "run_date", "section").distinct().withColumn("_paged", F.lit(True))
+    paged = pages.select("edition", "run_date", "section").distinct().withColumn("_paged", F.lit(True))
     out = sections.select("edition", "run_date", "section").join(paged, ["edition", "run_date", "section"], "left")
     out = out.join(counts, ["edition", "run_date", "section"], "left")
     return out.select(
