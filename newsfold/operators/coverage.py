@@ -101,16 +101,17 @@ def _coverage_for(items: DataFrame, page_ids: DataFrame, captures: DataFrame, re
 
     Excluded stories get one row with empty coverage, stories without a
     page one 'missing_coverage' row; others one row per (group, link).
-    Only the pages some work item needs are read with their HTML.
+    The pages in ``page_ids`` are parsed once, independently of the items,
+    and joined to them by capture_id at the end, so the index plan is not
+    evaluated a second time to pick the pages.
     """
     with_page = items.join(page_ids, ["edition", "run_date", "story_id"], "left")
-    wanted_ids = with_page.filter(~F.col("excluded") & F.col("capture_id").isNotNull()).select("capture_id").distinct()
-    wanted = (
+    pages = (
         captures.filter(F.col("kind") == "story")
         .select("capture_id", "edition", "run_date", "url", "final_url", "html")
-        .join(wanted_ids, "capture_id", "left_semi")
+        .join(page_ids.select("capture_id"), "capture_id", "left_semi")
     )
-    cov = resolved_coverage(wanted, resolved).select(
+    cov = resolved_coverage(pages, resolved).select(
         "capture_id", "group_pos", "group_title", "link_pos", "link_url", "article_url", F.col("status").alias("_ls")
     )
     attach = with_page.join(
@@ -138,10 +139,12 @@ def coverage_build(index: DataFrame, captures: DataFrame, resolved: DataFrame, e
                    saved: DataFrame | None = None) -> DataFrame:
     """Resolved coverage for every listed story id without saved coverage, once per id."""
     firsts = first_listing_per_id(index)
+    page_ids = story_pages(captures)
     if saved is not None:
         firsts = firsts.join(saved, ["edition", "run_date", "story_id"], "left_anti")
+        page_ids = page_ids.join(saved, ["edition", "run_date", "story_id"], "left_anti")
     items = apply_exclusions(firsts, excluded_stories)
-    rows = _coverage_for(items, story_pages(captures), captures, resolved)
+    rows = _coverage_for(items, page_ids, captures, resolved)
     return rows.select(
         "edition", "run_date", "story_id", "story_url", "group_pos", "group_title", "link_pos",
         F.col("link_url").alias("wrapper_url"), "article_url", "status",
