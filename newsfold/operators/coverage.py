@@ -22,9 +22,10 @@ SNAPSHOT_COLUMNS = ["edition", "run_date", "section_pos", "section", "story_pos"
 def distinct_group_links(candidates: DataFrame) -> DataFrame:
     """Final groups of each story page: distinct links per candidate, repeated titles last-wins.
 
-    The rows of one page are brought together once (by capture_id); every
-    later window and aggregate keys on capture_id too, so Spark reuses that
-    partitioning instead of shuffling again.
+    One pass of window functions over the rows of each page: they are
+    brought together once (hash by capture_id) and every window partitions
+    by capture_id first, so Spark reuses that partitioning and the parse
+    stage feeding this operator runs once.
     """
     page_cols = ["capture_id", "edition", "run_date", "story_url"]
     rows = candidates.repartition("capture_id")
@@ -32,21 +33,25 @@ def distinct_group_links(candidates: DataFrame) -> DataFrame:
     rows = rows.withColumn("first_cand", F.min("cand_pos").over(by_title)).withColumn(
         "last_cand", F.max("cand_pos").over(by_title)
     ).filter(F.col("cand_pos") == F.col("last_cand"))
-    links = (
-        rows.filter(F.col("href").isNotNull() & (F.col("href") != ""))
-        .groupBy("capture_id", "first_cand", F.col("href").alias("link_url"))
-        .agg(F.min("occ_pos").alias("_occ"))
-    )
-    links = links.withColumn(
-        "link_pos",
-        (F.row_number().over(Window.partitionBy("capture_id", "first_cand").orderBy("_occ")) - 1).cast("long"),
-    ).drop("_occ")
-    groups = rows.select(*page_cols, "first_cand", "group_title").distinct()
-    groups = groups.withColumn(
-        "group_pos", (F.dense_rank().over(Window.partitionBy("capture_id").orderBy("first_cand")) - 1).cast("long")
-    )
-    return groups.join(links, ["capture_id", "first_cand"], "left").select(
-        *page_cols, "group_pos", "group_title", "link_pos", "link_url"
+    is_link = F.col("href").isNotNull() & (F.col("href") != "")
+    first_seen = F.row_number().over(Window.partitionBy("capture_id", "cand_pos", "href").orderBy("occ_pos")) == 1
+    rows = rows.withColumn("_link", is_link & first_seen)
+    group = Window.partitionBy("capture_id", "cand_pos")
+    rows = rows.withColumn("_links", F.sum(F.col("_link").cast("int")).over(group)).withColumn(
+        "_first_row", F.row_number().over(group.orderBy(F.col("_link").desc(), "occ_pos")) == 1
+    )
+    kept = rows.filter(F.col("_link") | ((F.col("_links") == 0) & F.col("_first_row")))
+    link_pos = F.when(
+        F.col("_link"),
+        (F.row_number().over(Window.partitionBy("capture_id", "cand_pos", "_link").orderBy("occ_pos")) - 1),
+    ).cast("long")
+    group_pos = (F.dense_rank().over(Window.partitionBy("capture_id").orderBy("first_cand")) - 1).cast("long")
+    return kept.select(
+        *page_cols,
+        group_pos.alias("group_pos"),
+        "group_title",
+        link_pos.alias("link_pos"),
+        F.when(F.col("_link"), F.col("href")).alias("link_url"),
     )
 
 
