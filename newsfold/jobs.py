@@ -392,8 +392,8 @@ def batch_search(spark, tables_dir):
     store = SnapshotStore(spark, store_root(spark, tables_dir, "search"))
     store.write_quarantine(se.rejected_requests(t.search_batches))
     out = se.batch_search(t.search_batches, t.captures)
-    out.drop("response_json").write.mode("overwrite").parquet(store.path("responses"))
-    return out
+    out.write.mode("overwrite").parquet(store.path("responses"))
+    return spark.read.parquet(store.path("responses")).orderBy("batch_id", "request_pos")
 
 
 def write_search_responses(spark, tables_dir):
