@@ -116,11 +116,15 @@ def section_story_counts(spark, tables_dir):
     return st.section_story_counts(sections, links, pages)
 
 
-def story_index_build(spark, tables_dir):
-    t = _t(spark, tables_dir)
+def _index(t: Tables) -> DataFrame:
     return st.story_index_build(t.captures, t.tab_targets)
 
 
+def story_index_build(spark, tables_dir):
+    """The day's story index, written to the store (one document per edition and day) and returned."""
+    return daily.run_index(_t(spark, tables_dir), _store(spark, tables_dir))
+
+
 def apply_exclusions(spark, tables_dir):
     t = _t(spark, tables_dir)
     return st.apply_exclusions(st.story_index_build(t.captures, t.tab_targets), t.excluded_stories).select(
@@ -134,19 +138,19 @@ def pending_stories(spark, tables_dir):
 
 
 def story_lifetimes(spark, tables_dir):
-    return st.story_lifetimes(story_index_build(spark, tables_dir))
+    return st.story_lifetimes(_index(_t(spark, tables_dir)))
 
 
 def story_rank_history(spark, tables_dir):
-    return st.story_rank_history(story_index_build(spark, tables_dir))
+    return st.story_rank_history(_index(_t(spark, tables_dir)))
 
 
 def section_overlap(spark, tables_dir):
-    return st.section_overlap(story_index_build(spark, tables_dir))
+    return st.section_overlap(_index(_t(spark, tables_dir)))
 
 
 def new_stories_per_day(spark, tables_dir):
-    return st.new_stories_per_day(story_index_build(spark, tables_dir))
+    return st.new_stories_per_day(_index(_t(spark, tables_dir)))
 
 
 def section_url_changes(spark, tables_dir):
@@ -224,19 +228,22 @@ def attach_resolved_urls(spark, tables_dir):
     )
 
 
-def daily_snapshot_build(spark, tables_dir):
-    t = _t(spark, tables_dir)
+def _snapshot(t: Tables) -> DataFrame:
     return cov.daily_snapshot_build(t.captures, t.tab_targets, _resolved(t), t.excluded_stories)
 
 
+def daily_snapshot_build(spark, tables_dir):
+    """The whole daily job: writes index, coverage, snapshot, manifest and issue reports; returns the snapshot rows."""
+    return daily.run_daily(_t(spark, tables_dir), _store(spark, tables_dir))
+
+
 def coverage_build(spark, tables_dir):
-    t = _t(spark, tables_dir)
-    index = st.story_index_build(t.captures, t.tab_targets)
-    return cov.coverage_build(index, t.captures, _resolved(t), t.excluded_stories)
+    """Coverage of every listed story without saved coverage; saves it, so a rerun skips saved stories."""
+    return daily.run_coverage(_t(spark, tables_dir), _store(spark, tables_dir))
 
 
 def assemble_snapshot(spark, tables_dir):
-    return cov.assemble_snapshot(daily_snapshot_build(spark, tables_dir))
+    return cov.assemble_snapshot(_snapshot(_t(spark, tables_dir)))
 
 
 def story_page_coverage_latest(spark, tables_dir):
@@ -292,11 +299,11 @@ def group_link_counts(spark, tables_dir):
 
 
 def daily_coverage_summary(spark, tables_dir):
-    return rp.daily_coverage_summary(daily_snapshot_build(spark, tables_dir))
+    return rp.daily_coverage_summary(_snapshot(_t(spark, tables_dir)))
 
 
 def publisher_share_by_section(spark, tables_dir):
-    return rp.publisher_share_by_section(daily_snapshot_build(spark, tables_dir))
+    return rp.publisher_share_by_section(_snapshot(_t(spark, tables_dir)))
 
 
 def top_publishers_by_section(spark, tables_dir, k=10):
@@ -304,19 +311,19 @@ def top_publishers_by_section(spark, tables_dir, k=10):
 
 
 def coverage_diff_daily(spark, tables_dir):
-    return rp.coverage_diff_daily(daily_snapshot_build(spark, tables_dir))
+    return rp.coverage_diff_daily(_snapshot(_t(spark, tables_dir)))
 
 
 def approx_distinct_articles_daily(spark, tables_dir):
-    return rp.approx_distinct_articles_daily(daily_snapshot_build(spark, tables_dir))
+    return rp.approx_distinct_articles_daily(_snapshot(_t(spark, tables_dir)))
 
 
 def story_article_overlap(spark, tables_dir, max_df=50, min_shared=2):
-    return rp.story_article_overlap(daily_snapshot_build(spark, tables_dir), max_df, min_shared)
+    return rp.story_article_overlap(_snapshot(_t(spark, tables_dir)), max_df, min_shared)
 
 
 def article_reuse_across_stories(spark, tables_dir):
-    return rp.article_reuse_across_stories(daily_snapshot_build(spark, tables_dir))
+    return rp.article_reuse_across_stories(_snapshot(_t(spark, tables_dir)))
 
 
 def missing_coverage_report(spark, tables_dir):
@@ -437,7 +444,7 @@ def archive_snapshot_consistency(spark, tables_dir):
 
 def archive_vs_rebuild_diff(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return rp.archive_vs_rebuild_diff(ar.read_snapshots(t.archive_docs), daily_snapshot_build(spark, tables_dir))
+    return rp.archive_vs_rebuild_diff(ar.read_snapshots(t.archive_docs), _snapshot(t))
 
 
 def coverage_cache_orphans(spark, tables_dir):
@@ -492,7 +499,7 @@ def write_snapshot(spark, tables_dir):
     t = _t(spark, tables_dir)
     index = st.story_index_build(t.captures, t.tab_targets)
     days = index.select("edition", "run_date").distinct()
-    docs = cov.assemble_snapshot(daily_snapshot_build(spark, tables_dir))
+    docs = cov.assemble_snapshot(_snapshot(t))
     return _store(spark, tables_dir).write_day_docs("snapshot", docs, days)
 
 

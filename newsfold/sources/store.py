@@ -27,6 +27,11 @@ DAY = ["edition", "run_date"]
 
 DAY_DOC_SCHEMA = "doc string, edition string, run_date date"
 COVERAGE_SCHEMA = "story_id string, doc string, write_id bigint, edition string, run_date date"
+COVERAGE_ROWS_SCHEMA = (
+    "edition string, run_date date, story_id string, story_url string, group_pos bigint, group_title string, "
+    "link_pos bigint, wrapper_url string, article_url string, status string"
+)
+COVERAGE_ROWS_SCHEMA_COLUMNS = [c.split()[0] for c in COVERAGE_ROWS_SCHEMA.split(", ")]
 MANIFEST_SCHEMA = "edition string, run_date date, artifact string, action string, write_id bigint"
 
 
@@ -92,6 +97,22 @@ class SnapshotStore:
         rows = self._read("coverage", COVERAGE_SCHEMA)
         return rows.groupBy(*DAY, "story_id").agg(F.max_by("doc", "write_id").alias("doc"))
 
+    def append_coverage_rows(self, rows: DataFrame) -> None:
+        """Append flat coverage rows (one per story, group and link) under a new write id."""
+        out = rows.withColumn("write_id", F.lit(self._write_id()))
+        out.repartition(*DAY).write.mode("append").partitionBy(*DAY).parquet(self.path("coverage_rows"))
+
+    def read_coverage_rows(self) -> DataFrame:
+        """Rows of the latest write of each (edition, run_date, story_id)."""
+        try:
+            rows = self.spark.read.parquet(self.path("coverage_rows"))
+        except AnalysisException:
+            return self.spark.createDataFrame([], COVERAGE_ROWS_SCHEMA)
+        latest = rows.groupBy(*DAY, "story_id").agg(F.max("write_id").alias("write_id"))
+        return rows.join(latest, [*DAY, "story_id", "write_id"], "left_semi").drop("write_id").select(
+            *COVERAGE_ROWS_SCHEMA_COLUMNS
+        )
+
     def saved_coverage_keys(self) -> DataFrame:
         return self._read("coverage", COVERAGE_SCHEMA).select(*DAY, "story_id").distinct()
 
