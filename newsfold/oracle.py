@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result plain SQL can state.
+"""Equivalent SQL for the queries whose result plain SQL can state.
 
 Each ``sql/<query>.sql`` file computes the same rows as the query of that
 name, over views named after the input tables (DuckDB dialect). A file can

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as that SQL run by DuckDB."""
+"""Each query that has equivalent SQL returns the same rows as that SQL run by DuckDB."""
 
 from __future__ import annotations
 
