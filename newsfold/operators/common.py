@@ -19,6 +19,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return df
 
 
+def top_k(df: DataFrame, keys: list[str], primary: str, order: list, k: int, rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows per ``keys`` by ``order`` (whose first term is ``primary`` descending).
+
+    Exact, without sorting whole groups: a histogram of ``primary`` values
+    per group (a handful of rows, however large the group) gives the
+    smallest value that still reaches rank ``k``; only rows at or above it
+    (the top ``k`` plus ties) are ranked with a window.
+    """
+    from pyspark.sql import Window
+
+    hist = df.groupBy(*keys, primary).agg(F.count(F.lit(1)).alias("_n"))
+    down = Window.partitionBy(*keys).orderBy(F.col(primary).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    hist = hist.withColumn("_cum", F.sum("_n").over(down))
+    cut = hist.groupBy(*keys).agg(F.max(F.when(F.col("_cum") >= k, F.col(primary))).alias("_cut"))
+    cand = df.join(cut, keys).filter(F.col("_cut").isNull() | (F.col(primary) >= F.col("_cut"))).drop("_cut")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return cand.withColumn(rank_col, rank.cast("int")).filter(F.col(rank_col) <= k)
+
+
 def dense_pos(order_col: str, *partition: str):
     """Zero-based gap-free position by ``order_col`` within ``partition``."""
     from pyspark.sql import Window

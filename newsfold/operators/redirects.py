@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsfold.functions.columns import url_host
-from newsfold.operators.common import broadcast_if_small
+from newsfold.operators.common import broadcast_if_small, top_k
 
 WRAPPER_MARKER = "https://news.example/articles/"
 INVALID_SCHEMA_RE = r"No connection adapters were found for '([^']*)'"
@@ -171,11 +171,10 @@ def wrapper_request_load(hops: DataFrame, k: int = 20) -> DataFrame:
     per = rows.groupBy("run_date", "wrapper_url").agg(
         F.count_distinct("request_id").alias("requests"), F.count(F.lit(1)).alias("hop_rows")
     )
-    day_total = F.sum("hop_rows").over(Window.partitionBy("run_date"))
-    rank = F.row_number().over(Window.partitionBy("run_date").orderBy(F.col("requests").desc(), "wrapper_url"))
-    ranked = per.select("*", rank.alias("rank"), day_total.alias("_total"))
-    return ranked.filter(F.col("rank") <= k).select(
-        "run_date", F.col("rank").cast("int"), "wrapper_url", "requests", "hop_rows",
+    totals = rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("_total"))
+    ranked = top_k(per, ["run_date"], "requests", [F.col("requests").desc(), "wrapper_url"], k)
+    return ranked.join(totals, "run_date").select(
+        "run_date", "rank", "wrapper_url", "requests", "hop_rows",
         (F.col("hop_rows") / F.col("_total")).alias("share"),
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsfold.functions.columns import http_scheme, is_consent, url_host, usable
 from newsfold.functions.columns import story_id as story_id_of
+from newsfold.operators.common import top_k
 from newsfold.operators.pages import latest_of_kind
 
 # ---------------------------------------------------------------------------
@@ -107,10 +108,8 @@ def publisher_share_by_section(snapshot: DataFrame) -> DataFrame:
 
 
 def top_publishers_by_section(shares: DataFrame, k: int = 10) -> DataFrame:
-    w = Window.partitionBy("edition", "section").orderBy(
-        F.col("stories").desc(), F.col("articles").desc(), F.col("host").asc()
-    )
-    return shares.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
+    order = [F.col("stories").desc(), F.col("articles").desc(), F.col("host").asc()]
+    return top_k(shares, ["edition", "section"], "stories", order, k).select(
         "edition", "section", "rank", "host", "stories", "articles"
     )
 
