@@ -77,10 +77,10 @@ def newest_per(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _page_url(df: DataFrame) -> Column:
-    url = F.col("url") if "url" in df.columns else F.col("story_url")
+    """The URL relative links resolve against: where the browser ended (final_url)."""
     if "final_url" in df.columns:
-        return F.coalesce(F.col("final_url"), url)
-    return url
+        return F.col("final_url")
+    return F.col("url") if "url" in df.columns else F.col("story_url")
 
 
 def parse_partitions(spark) -> int:
