@@ -153,6 +153,11 @@ def new_stories_per_day(spark, tables_dir):
     return st.new_stories_per_day(_index(_t(spark, tables_dir)))
 
 
+def section_churn_daily(spark, tables_dir):
+    """Per section and day: stories listed, entered and left since the section's previous collected day."""
+    return st.section_churn_daily(_index(_t(spark, tables_dir)))
+
+
 def section_url_changes(spark, tables_dir):
     return st.section_url_changes(extract_sections(spark, tables_dir))
 

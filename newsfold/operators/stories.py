@@ -227,3 +227,34 @@ def section_url_changes(sections: DataFrame) -> DataFrame:
     return prev.filter(F.col("_prev_day").isNotNull() & ~F.col("section_url").eqNullSafe(F.col("prev_url"))).select(
         "edition", "section", "run_date", "prev_url", "section_url"
     )
+
+
+def section_churn_daily(index: DataFrame) -> DataFrame:
+    """Stories that entered and left each section since the section's previous collected day.
+
+    Story ids of each (section, day) are compared with those of the latest
+    earlier day on which the section listed any story, by a join on the id.
+    """
+    ids = index.filter(F.col("story_url").isNotNull()).select("edition", "section", "run_date", "story_id").distinct()
+    days = ids.select("edition", "section", "run_date").distinct()
+    w = Window.partitionBy("edition", "section").orderBy("run_date")
+    days = days.withColumn("prev_day", F.lag("run_date").over(w))
+    cur = ids.join(days, ["edition", "section", "run_date"])
+    prev = ids.select("edition", "section", F.col("run_date").alias("prev_day"), "story_id",
+                      F.lit(True).alias("_in_prev"))
+    both = cur.join(prev, ["edition", "section", "prev_day", "story_id"], "left")
+    per = both.groupBy("edition", "section", "run_date", "prev_day").agg(
+        F.count(F.lit(1)).alias("listed"),
+        F.count_if(F.col("_in_prev").isNotNull()).alias("_stayed"),
+    )
+    prev_size = ids.groupBy("edition", "section", F.col("run_date").alias("prev_day")).agg(
+        F.count(F.lit(1)).alias("_prev_listed")
+    )
+    out = per.join(prev_size, ["edition", "section", "prev_day"], "left")
+    has_prev = F.col("prev_day").isNotNull()
+    return out.select(
+        "edition", "section", "run_date", "prev_day", "listed",
+        (F.col("listed") - F.col("_stayed")).alias("entered"),
+        F.when(has_prev, F.col("_prev_listed") - F.col("_stayed")).otherwise(F.lit(0)).cast("long").alias("left"),
+        F.when(has_prev, F.col("_stayed")).otherwise(F.lit(0)).cast("long").alias("stayed"),
+    )

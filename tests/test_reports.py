@@ -83,3 +83,30 @@ def test_approx_distinct_is_close_and_exact_when_small(snapshot):
             assert got[key] == n
         else:
             assert abs(got[key] - n) <= 0.05 * n
+
+
+def test_section_churn_matches_brute_force(spark, data_dir):
+    from newsfold.operators import stories as st
+
+    index = jobs._index(jobs._t(spark, f"{data_dir}/sf0.01"))
+    sets = defaultdict(set)
+    for r in index.collect():
+        if r.story_url is not None:
+            sets[(r.edition, r.section, r.run_date)].add(r.story_id)
+    by_section = defaultdict(list)
+    for (e, s, d), ids in sets.items():
+        by_section[(e, s)].append((d, ids))
+    want = {}
+    for (e, s), days in by_section.items():
+        days.sort()
+        prev = None
+        for d, ids in days:
+            if prev is None:
+                want[(e, s, d)] = (None, len(ids), len(ids), 0, 0)
+            else:
+                pd, pids = prev
+                want[(e, s, d)] = (pd, len(ids), len(ids - pids), len(pids - ids), len(ids & pids))
+            prev = (d, ids)
+    got = {(r.edition, r.section, r.run_date): (r.prev_day, r.listed, r.entered, r.left, r.stayed)
+           for r in st.section_churn_daily(index).collect()}
+    assert got == want
