@@ -38,6 +38,23 @@ def top_k(df: DataFrame, keys: list[str], primary: str, order: list, k: int, ran
     return cand.withColumn(rank_col, rank.cast("int")).filter(F.col(rank_col) <= k)
 
 
+def last_wins_by_key(df: DataFrame, keys: list[str], pos: str, first_pos: str = "first_pos") -> DataFrame:
+    """Rows of the last occurrence of each key, carrying the key's first position.
+
+    A repeated section name or group title takes the value of its last
+    occurrence but keeps the place of its first.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*keys)
+    return (
+        df.withColumn(first_pos, F.min(pos).over(w))
+        .withColumn("_last_pos", F.max(pos).over(w))
+        .filter(F.col(pos) == F.col("_last_pos"))
+        .drop("_last_pos")
+    )
+
+
 def dense_pos(order_col: str, *partition: str):
     """Zero-based gap-free position by ``order_col`` within ``partition``."""
     from pyspark.sql import Window

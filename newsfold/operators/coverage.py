@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from newsfold.functions.columns import story_id as story_id_of
 from newsfold.functions.columns import usable
+from newsfold.operators.common import last_wins_by_key
 from newsfold.operators.pages import coverage_candidates
 from newsfold.operators.stories import apply_exclusions, first_listing_per_id, story_index_build
 
@@ -28,11 +29,8 @@ def distinct_group_links(candidates: DataFrame) -> DataFrame:
     stage feeding this operator runs once.
     """
     page_cols = ["capture_id", "edition", "run_date", "story_url"]
-    rows = candidates.repartition("capture_id")
-    by_title = Window.partitionBy("capture_id", "group_title")
-    rows = rows.withColumn("first_cand", F.min("cand_pos").over(by_title)).withColumn(
-        "last_cand", F.max("cand_pos").over(by_title)
-    ).filter(F.col("cand_pos") == F.col("last_cand"))
+    rows = last_wins_by_key(candidates.repartition("capture_id"), ["capture_id", "group_title"], "cand_pos",
+                            "first_cand")
     is_link = F.col("href").isNotNull() & (F.col("href") != "")
     first_seen = F.row_number().over(Window.partitionBy("capture_id", "cand_pos", "href").orderBy("occ_pos")) == 1
     rows = rows.withColumn("_link", is_link & first_seen)
