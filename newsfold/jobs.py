@@ -315,6 +315,12 @@ def top_publishers_by_section(spark, tables_dir, k=10):
     return rp.top_publishers_by_section(publisher_share_by_section(spark, tables_dir), k)
 
 
+def publisher_lead_time(spark, tables_dir):
+    """Per publisher host: stories covered and days from a story's first listing to the host's first article."""
+    t = _t(spark, tables_dir)
+    return rp.publisher_lead_time(_index(t), _snapshot(t))
+
+
 def coverage_diff_daily(spark, tables_dir):
     return rp.coverage_diff_daily(_snapshot(_t(spark, tables_dir)))
 

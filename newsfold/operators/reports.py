@@ -319,3 +319,27 @@ def coverage_cache_orphans(coverages: DataFrame, index: DataFrame) -> DataFrame:
         "edition", story_id_of(F.col("story_url")).alias("story_id")
     ).distinct()
     return cached.join(listed, ["edition", "story_id"], "left_anti")
+
+
+def publisher_lead_time(index: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """How soon each publisher's articles join a story's coverage after the story is first listed.
+
+    Per (edition, story_id): the first day it is listed (index) and, per
+    publisher host, the first day one of that host's articles is in its
+    coverage (snapshot). One row per (edition, host): stories covered, and
+    the mean and largest lead in days.
+    """
+    first_listed = index.filter(F.col("story_url").isNotNull()).groupBy("edition", "story_id").agg(
+        F.min("run_date").alias("_listed")
+    )
+    hosts = _publisher_rows(snapshot).groupBy("edition", "story_id", "host").agg(
+        F.min("run_date").alias("_covered")
+    )
+    lead = hosts.join(first_listed, ["edition", "story_id"]).withColumn(
+        "_lead", F.datediff("_covered", "_listed")
+    )
+    return lead.groupBy("edition", "host").agg(
+        F.count(F.lit(1)).alias("stories"),
+        F.avg("_lead").alias("avg_lead_days"),
+        F.max("_lead").cast("long").alias("max_lead_days"),
+    )

@@ -110,3 +110,30 @@ def test_section_churn_matches_brute_force(spark, data_dir):
     got = {(r.edition, r.section, r.run_date): (r.prev_day, r.listed, r.entered, r.left, r.stayed)
            for r in st.section_churn_daily(index).collect()}
     assert got == want
+
+
+def test_publisher_lead_time_matches_brute_force(spark, data_dir, snapshot):
+    from urllib.parse import urlsplit
+
+    index = jobs._index(jobs._t(spark, f"{data_dir}/sf0.01"))
+    listed = {}
+    for r in index.collect():
+        if r.story_url is not None:
+            key = (r.edition, r.story_id)
+            listed[key] = min(listed.get(key, r.run_date), r.run_date)
+    covered = {}
+    for r in snapshot.collect():
+        if r.article_url is None or urlsplit(r.article_url).scheme.lower() not in ("http", "https"):
+            continue
+        host = urlsplit(r.article_url).hostname or ""
+        host = host[4:] if host.startswith("www.") else host
+        key = (r.edition, r.story_id, host)
+        covered[key] = min(covered.get(key, r.run_date), r.run_date)
+    leads = defaultdict(list)
+    for (e, s, h), d in covered.items():
+        if (e, s) in listed:
+            leads[(e, h)].append((d - listed[(e, s)]).days)
+    want = {k: (len(v), round(sum(v) / len(v), 9), max(v)) for k, v in leads.items()}
+    got = {(r.edition, r.host): (r.stories, round(r.avg_lead_days, 9), r.max_lead_days)
+           for r in rp.publisher_lead_time(index, snapshot).collect()}
+    assert got == want
