@@ -195,10 +195,6 @@ def coverage_candidates(stories: DataFrame, keep: list[str]) -> DataFrame:
 # Operators built on the stages
 
 
-def extract_links_all(captures: DataFrame) -> DataFrame:
-    return extract_links(captures)
-
-
 def find_link_by_text(captures: DataFrame, label: str = "More Headlines", kind: str = "front") -> DataFrame:
     """First anchor per page whose stripped text equals ``label`` (href may be null)."""
     pages = latest_of_kind(captures, kind)
@@ -337,7 +333,6 @@ def truncated_page_report(captures: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "contains_ci",
     "duplicate_capture_audit",
     "extract_coverage_groups",
     "extract_interstitial_target",
