@@ -471,7 +471,7 @@ def archive_import(spark, tables_dir, table_name="newsfold_archive"):
     store.write_quarantine(ar.quarantine_archive_docs(t.archive_docs))
     rows = ar.read_snapshots(t.archive_docs)
     path = store.path("snapshots")
-    rows.repartition("edition", "run_date").write.mode("overwrite").partitionBy("edition", "run_date").parquet(path)
+    rows.hint("rebalance", "edition", "run_date").write.mode("overwrite").partitionBy("edition", "run_date").parquet(path)
     if not spark.catalog.tableExists(table_name):
         spark.catalog.createTable(table_name, path=path, source="parquet")
     spark.catalog.recoverPartitions(table_name)

@@ -63,15 +63,18 @@ class SnapshotStore:
         """Replace the documents of ``days`` (default: the days in ``docs``).
 
         Days without a document are stored as ``{}``. Returns what the store
-        holds for the written days once the write has committed.
+        holds for the written days once the write has committed. Documents
+        are one row per day, so they are written as they come, without a
+        shuffle; row tables are written through a rebalance on the day
+        (adaptive execution splits a large day over several files and packs
+        small days together).
         """
         days = (days if days is not None else docs).select(*DAY).distinct()
         rows = days.join(docs.select(*DAY, "doc"), DAY, "left").select(
             F.coalesce("doc", F.lit("{}")).alias("doc"), *DAY
         )
         (
-            rows.repartition(*DAY)
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*DAY)
             .parquet(self.path(table))
@@ -89,7 +92,7 @@ class SnapshotStore:
         """Save (edition, run_date, story_id, doc) rows; a story written again replaces the old one."""
         write_id = self._write_id()
         rows = docs.select("story_id", "doc", F.lit(write_id).alias("write_id"), *DAY)
-        rows.repartition(*DAY).write.mode("append").partitionBy(*DAY).parquet(self.path("coverage"))
+        rows.hint("rebalance", *DAY).write.mode("append").partitionBy(*DAY).parquet(self.path("coverage"))
         return self.read_coverage().join(docs.select(*DAY, "story_id"), [*DAY, "story_id"], "left_semi")
 
     def read_coverage(self) -> DataFrame:
@@ -100,7 +103,7 @@ class SnapshotStore:
     def append_coverage_rows(self, rows: DataFrame) -> None:
         """Append flat coverage rows (one per story, group and link) under a new write id."""
         out = rows.withColumn("write_id", F.lit(self._write_id()))
-        out.repartition(*DAY).write.mode("append").partitionBy(*DAY).parquet(self.path("coverage_rows"))
+        out.hint("rebalance", *DAY).write.mode("append").partitionBy(*DAY).parquet(self.path("coverage_rows"))
 
     def read_coverage_rows(self) -> DataFrame:
         """Rows of the latest write of each (edition, run_date, story_id)."""
