@@ -76,19 +76,28 @@ def story_index_build(captures: DataFrame, tab_targets: DataFrame, topic_prefix:
     'missing_page'). Sections outside the topic prefix are kept and marked
     'invalid_url'.
     """
+    # The section list feeds one branch only: it is joined to the day's
+    # section pages by URL, and the stories of every page (parsed once,
+    # keyed by capture) are joined to it by the page's capture id. A page
+    # with no anchors emits no link rows, so its presence comes from the
+    # page keys.
     sections = extract_sections(captures, tab_targets)
-    links = section_page_links(captures, sections)
-    stories = distinct_story_links(filter_story_links(links, story_prefix))
-    # A page with no anchors emits no link rows, so page presence is looked up directly.
-    pages = latest_of_kind(captures, "section").select("edition", "run_date", F.col("url").alias("section_url"))
-    with_page = sections.join(
-        pages.withColumn("_has_page", F.lit(True)), ["edition", "run_date", "section_url"], "left"
-    ).drop_duplicates(["edition", "run_date", "section"])
-    rows = with_page.join(stories, ["edition", "run_date", "section"], "left")
+    pages = latest_of_kind(captures, "section")
+    page_keys = pages.select("edition", "run_date", F.col("url").alias("section_url"), F.col("capture_id").alias("_page"))
+    with_page = sections.join(page_keys, ["edition", "run_date", "section_url"], "left").drop_duplicates(
+        ["edition", "run_date", "section"]
+    )
+    links = extract_links(pages, ["capture_id"])
+    hrefs = links.filter(F.col("href").isNotNull() & (F.col("href") != "") & F.col("href").startswith(story_prefix))
+    firsts = hrefs.groupBy("capture_id", F.col("href").alias("story_url")).agg(F.min("link_pos").alias("_first"))
+    stories = firsts.select(
+        F.col("capture_id").alias("_page"), "story_url", dense_pos("_first", "capture_id").alias("story_pos")
+    )
+    rows = with_page.join(stories, "_page", "left").withColumn("_has_page", F.col("_page").isNotNull())
     valid = F.coalesce(F.col("section_url").startswith(topic_prefix), F.lit(False))
     state = (
         F.when(~valid, "invalid_url")
-        .when(F.col("_has_page").isNull(), "missing_page")
+        .when(~F.col("_has_page"), "missing_page")
         .when(F.col("story_url").isNull(), "empty")
         .otherwise("ok")
     )

@@ -55,6 +55,10 @@ class SnapshotStore:
     def _write_id() -> int:
         return time.time_ns() // 1000
 
+    def new_write_id(self) -> int:
+        """A fresh id for one write: microseconds since the epoch, increasing between writes."""
+        return self._write_id()
+
     # ------------------------------------------------------------------
     # Day documents (index, snapshot)
 
