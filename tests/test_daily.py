@@ -109,3 +109,20 @@ def test_snapshot_of_the_day(day, spark):
     assert list(doc) == ["World", "Sport"]
     assert doc["World"][0] == {"url": STO + "S1?x=1", "articles": {"Top": ["https://pub.example/one"]}}
     assert doc["Sport"][1] == {"url": STO + "S1?x=2", "articles": {}}
+
+
+def test_refresh_twice_gives_the_same_days(spark, data_dir, scratch):
+    from newsfold.plans import daily
+    from newsfold.sources.store import SnapshotStore
+    from newsfold.sources.tables import Tables
+
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    store = SnapshotStore(spark, scratch)
+    dates = sorted(r.run_date for r in t.captures.select("run_date").distinct().collect())
+    first = sorted(map(tuple, daily.refresh_snapshots(spark, t, store, dates, dates[-1]).collect()))
+    again = sorted(map(tuple, daily.refresh_snapshots(spark, t, store, dates, dates[-1]).collect()))
+    assert first == again
+    assert {r[2] for r in first} <= {"build", "resume", "skip"}
+    built = [r for r in first if r[2] == "build" and r[3] == "build"]
+    held = {(r.edition, r.run_date) for r in store.read_day_docs("snapshot").collect()}
+    assert {(r[0], r[1]) for r in built} <= held
