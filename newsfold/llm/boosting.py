@@ -8,18 +8,23 @@ BINS = 32
 
 
 class BoostedTrees:
-    """Trees of equal depth over binned features, fitted to the gradient of the logistic loss."""
+    """Trees of equal depth over binned features, fitted to the gradient of the logistic loss.
 
-    def __init__(self, trees: int = 40, depth: int = 4, rate: float = 0.3):
+    Every tree sees a different quarter of the rows.
+    """
+
+    def __init__(self, trees: int = 80, depth: int = 4, rate: float = 0.3):
         self.trees, self.depth, self.rate = trees, depth, rate
         self.splits: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
         edges = [np.unique(np.quantile(column, np.linspace(0, 1, BINS + 1)[1:-1])) for column in x.T]
         binned = np.stack([np.searchsorted(e, column, "left") for e, column in zip(edges, x.T)], 1)
-        score = np.zeros(len(y))
-        for _ in range(self.trees):
-            p = 1 / (1 + np.exp(-score))
+        everything, score = (x, y, binned), np.zeros(len(y))
+        for tree in range(self.trees):
+            part = slice(tree % 4, None, 4)
+            x, y, binned = (a[part] for a in everything)
+            p = 1 / (1 + np.exp(-score[part]))
             gradient, curve = y - p, p * (1 - p)
             feature, value = np.zeros(2**self.depth, int), np.full(2**self.depth, np.inf)
             node = np.ones(len(y), int)  # a node's children are at twice its place, and one more
@@ -45,14 +50,14 @@ class BoostedTrees:
             size = 2**self.depth
             step = self.rate * np.bincount(leaf, gradient, size) / (np.bincount(leaf, curve, size) + 1)
             self.splits.append((feature, value, step))
-            score += step[leaf]
+            score += self._steps(everything[0], *self.splits[-1])
         return self
 
+    def _steps(self, x: np.ndarray, feature: np.ndarray, value: np.ndarray, step: np.ndarray) -> np.ndarray:
+        node, each = np.ones(len(x), int), np.arange(len(x))
+        for _ in range(self.depth):
+            node = 2 * node + (x[each, feature[node]] > value[node])
+        return step[node - 2**self.depth]
+
     def log_odds(self, x: np.ndarray) -> np.ndarray:
-        total, each = np.zeros(len(x)), np.arange(len(x))
-        for feature, value, step in self.splits:
-            node = np.ones(len(x), int)
-            for _ in range(self.depth):
-                node = 2 * node + (x[each, feature[node]] > value[node])
-            total += step[node - 2**self.depth]
-        return total
+        return sum((self._steps(x, *split) for split in self.splits), np.zeros(len(x)))

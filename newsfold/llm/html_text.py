@@ -21,7 +21,7 @@ from newsfold.llm.training_pages import LABEL, training_page
 from newsfold.llm.words import slices
 
 #: Invented pages that the trees are fitted on.
-TRAINING_PAGES = 500
+TRAINING_PAGES = 1500
 
 TAGS = ("p", "h1", "h2", "li", "ul", "div", "article", "main", "section", "nav", "header", "footer", "aside", "form", "table", "blockquote", "pre", "body")
 #: Parts of class names, ids and roles, by what they hint at.
