@@ -10,13 +10,15 @@ from newsfold.llm.exact_dedup import drop_exact_copies
 from newsfold.llm.mixing import mix_sources, word_count
 from newsfold.llm.near_dedup import drop_near_copies
 from newsfold.llm.quality import resample
-from newsfold.llm.staging import keep_documents, new_folder, stage
+from newsfold.llm.sieve import thin_out
+from newsfold.llm.staging import new_folder, stage
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality sample takes, by the grades in ``labels``."""
     sample = resample(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return keep_documents(docs, stage(sample.filter("kept").select("doc_id", "text_hash"), "sample"))
+    rejected = sample.filter("not kept").select("doc_id", "text_hash", F.lit(0).alias("left"))
+    return thin_out(docs, stage(rejected.distinct(), "rejected"))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +38,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the mix takes words from, with how many: more than ``size`` where it repeats them."""
-    return mix_sources(docs.withColumn("size", word_count(F.col("text")))).filter("taken > 0")
+    sized = stage(docs.withColumn("size", word_count(F.col("text"))), "sized-documents")
+    return mix_sources(sized).filter("taken > 0")
 
 
 STAGES = [

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsfold.llm.staging import keep_documents, stage, words_of
+from newsfold.llm.staging import drop_documents, stage, words_of
 
 #: Words of a passage.
 WINDOW = 10
@@ -103,5 +103,5 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> Dat
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> DataFrame:
     """``docs`` without those that hold an exact passage of an item."""
-    clean = contamination(docs, items, width).filter("n_hit = 0").select("doc_id", "text_hash")
-    return keep_documents(docs, stage(clean, "clean-documents"))
+    dropped = contamination(docs, items, width).filter("n_hit > 0").select("doc_id", "text_hash")
+    return drop_documents(docs, stage(dropped, "contaminated-documents"))

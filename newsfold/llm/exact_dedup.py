@@ -16,16 +16,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsfold.llm.staging import ascii_lower, stage
+from newsfold.llm.sieve import bit_filter, has_bit, thin_out
+from newsfold.llm.staging import stage
 from newsfold.llm.words import text_bytes
 
 #: Bits of a fingerprint; two different texts that share one are told apart by their bytes.
 BITS = 48
-#: Size limits, in bits, of the filter that picks the texts to compare.
-FILTER_BITS = (1 << 16, 1 << 27)
 
 
 def golomb_encode(values: np.ndarray) -> bytes:
@@ -69,8 +68,8 @@ def _send(batches: Iterator[pa.RecordBatch], owners: int) -> Iterator[pa.RecordB
         own.append(prints)
         n = len(digests)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(n, part, np.int32)), batch.column("doc_id"), pa.array(prints), pa.array(digests, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-            ["part", "doc_id", "fingerprint", "digest", "owner", "message"],
+            [pa.array(np.full(n, part, np.int32)), batch.column("doc_id"), batch.column("text_hash"), pa.array(prints), pa.array(digests, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
+            ["part", "doc_id", "text_hash", "fingerprint", "digest", "owner", "message"],
         )
         doc_type = batch.column("doc_id").type
     prints = np.sort(np.concatenate(own)) if own else np.zeros(0, np.int64)
@@ -83,8 +82,8 @@ def _send(batches: Iterator[pa.RecordBatch], owners: int) -> Iterator[pa.RecordB
     codes = [golomb_encode(x) for x in np.split(prints, cuts[1:])]
     n = len(codes)
     yield pa.RecordBatch.from_arrays(
-        [pa.array(np.full(n, part, np.int32)), pa.nulls(n, doc_type), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.array(to[cuts].astype(np.int32)), pa.array(codes, pa.binary())],
-        ["part", "doc_id", "fingerprint", "digest", "owner", "message"],
+        [pa.array(np.full(n, part, np.int32)), pa.nulls(n, doc_type), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.array(to[cuts].astype(np.int32)), pa.array(codes, pa.binary())],
+        ["part", "doc_id", "text_hash", "fingerprint", "digest", "owner", "message"],
     )
 
 
@@ -110,25 +109,12 @@ def _read_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(np.unique(prints[marked]))], ["fingerprint"])
 
 
-def _filter(prints: DataFrame) -> np.ndarray:
-    """A bit for each marked fingerprint's hash, of a size within FILTER_BITS whatever the count."""
-    size = 1 << int(np.ceil(np.log2(16 * prints.count() + 1)))
-    size = min(max(size, FILTER_BITS[0]), FILTER_BITS[1])
-    at = F.col("fingerprint").bitwiseAND(size - 1)
-    words = prints.groupBy(F.shiftright(at, 5).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(fingerprint & 31 as int))")).alias("bits")).toArrow()
-    bits = np.zeros(size // 32, np.uint32)
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
-    return bits
-
-
 def _suspects(batches: Iterator[pa.RecordBatch], marked) -> Iterator[pa.RecordBatch]:
     """Normalised texts whose fingerprint may be marked."""
-    bits = marked.value
     for batch in batches:
         texts = _normalised(batch.column("text"))
-        prints = np.array([_fingerprint(hashlib.sha256(x).digest()) for x in texts], np.int64) & (len(bits) * 32 - 1)
-        hit = (bits[prints >> 5] >> (prints & 31).astype(np.uint32)) & 1
-        keep = np.flatnonzero(hit)
+        prints = np.array([_fingerprint(hashlib.sha256(x).digest()) for x in texts], np.int64)
+        keep = np.flatnonzero(has_bit(marked.value, prints))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(keep)), pa.array([texts[i] for i in keep], pa.binary())], ["doc_id", "text"])
 
 
@@ -136,7 +122,7 @@ def exact_copies(docs: DataFrame, owners: int = 256) -> DataFrame:
     """For each row of ``docs(doc_id, text, ...)``, which row of its equal texts stays.
 
     Texts are equal when identical after lower-casing A-Z; null counts as
-    empty. Returns ``doc_id, keep_id, group_size, kept, text_sha256``, where
+    empty. Returns ``doc_id, keep_id, group_size, kept, text_sha256, text_hash``, where
     ``keep_id`` is the group's largest ``doc_id``. A null ``doc_id`` is never
     the largest unless the group has no other. Rows that repeat the kept
     ``doc_id`` and text are one document, and all say ``kept``. Other columns
@@ -144,12 +130,12 @@ def exact_copies(docs: DataFrame, owners: int = 256) -> DataFrame:
     when one range of all fingerprints no longer fits a task.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sent = stage(docs.mapInArrow(partial(_send, owners=owners), f"part int, doc_id {id_type}, fingerprint bigint, digest binary, owner int, message binary"), "fingerprints")
+    sent = stage(docs.mapInArrow(partial(_send, owners=owners), f"part int, doc_id {id_type}, text_hash bigint, fingerprint bigint, digest binary, owner int, message binary"), "fingerprints")
     answers = sent.filter("owner is not null").groupBy("owner").applyInPandas(_answer, "message binary, bitmap binary")
     prints = stage(answers.mapInArrow(_read_answers, "fingerprint bigint").distinct(), "repeated-fingerprints")
-    marked = spark.sparkContext.broadcast(_filter(prints))
+    marked = spark.sparkContext.broadcast(bit_filter(prints))
     suspects = docs.mapInArrow(partial(_suspects, marked=marked), f"doc_id {id_type}, text binary")
     groups = (
         suspects.groupBy("text")  # compares the bytes, and counts copies before the shuffle
@@ -165,21 +151,15 @@ def exact_copies(docs: DataFrame, owners: int = 256) -> DataFrame:
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        "text_hash",
     )
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, by the rule of :func:`exact_copies`."""
-    kept = exact_copies(docs).filter("kept").groupBy("doc_id", "text_sha256").agg(F.count(F.lit(1)).alias("rows"))
-    kept = stage(kept, "kept-texts")
-    keys = kept.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    digest = F.sha2(ascii_lower(F.coalesce(docs["text"], F.lit(""))), 256)
-    left = docs.join(keys, docs["doc_id"].eqNullSafe(keys["_id"]) & (digest == keys["_digest"]), "left_semi")
-    if kept.filter("rows > 1").isEmpty():
-        return left
-    # Some rows repeat both the id and the text: the first of them stays.
-    row = F.struct(*[F.col(f"`{c}`") for c in left.columns]).alias("row")
-    text = F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256)
-    order = Window.partitionBy("id", "digest").orderBy("id")
-    ranked = left.select(row, F.col("doc_id").alias("id"), text.alias("digest")).withColumn("n", F.row_number().over(order))
-    return ranked.filter("n = 1").select("row.*")
+    decided = exact_copies(docs).filter("group_size > 1")
+    # Of a group's rows with the kept id, some may differ in case, or repeat: the one with the smallest hash stays, once.
+    first = F.min(F.when(F.col("kept"), F.col("text_hash"))).alias("first")
+    chosen = decided.groupBy("text_sha256").agg(first)
+    left = (F.col("kept") & (F.col("text_hash") == F.col("first"))).cast("int").alias("left")
+    return thin_out(docs, stage(decided.join(chosen, "text_sha256").select("doc_id", "text_hash", left).distinct(), "exact-copies"))

@@ -81,7 +81,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of equal texts of every document, and which of them stays."""
-    return exact_dedup.exact_copies(_table(spark, tables_dir, "documents"))
+    return exact_dedup.exact_copies(_table(spark, tables_dir, "documents")).drop("text_hash")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

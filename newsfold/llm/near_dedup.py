@@ -21,13 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsfold.llm.components import connected_components
-from newsfold.llm.staging import keep_documents, stage
+from newsfold.llm.sieve import texts_of, thin_out
+from newsfold.llm.staging import stage
 from newsfold.llm.words import hash_words, mix, shingle_sets, shingles, slices
 
 #: Signature slots hashed into one band.
 ROWS = 4
 #: Chance that a pair just at the threshold shares no band.
 MISS = 1e-5
+#: How far a pair's similarity by signature may lie below the threshold before its texts are not compared:
+#: more than four standard deviations of the estimate.
+SLACK = 0.2
 #: Members of a bucket that one task compares at a time.
 BLOCK = 4096
 
@@ -106,31 +110,55 @@ def _compare(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
 
 def _verify(pairs: DataFrame, members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links among ``pairs(a, b)`` of rows, checked on the whole texts."""
-    pairs = stage(pairs, "candidate-pairs")
     rows = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
     wanted = stage(members.join(rows, "row", "left_semi").select("row", "doc_id", "text_hash"), "candidate-rows")
-    same = docs["doc_id"].eqNullSafe(wanted["doc_id"]) & (F.xxhash64(docs["text"]) == wanted["text_hash"])
-    texts = stage(docs.join(wanted, same).select("row", docs["text"]).dropDuplicates(["row"]), "candidate-texts")
+    texts = stage(texts_of(docs, wanted), "candidate-texts")
     both = pairs.join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
     both = both.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(partial(_compare, size=size, percent=percent), "a bigint, b bigint")
 
 
-def _across(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
-    """Pairs of a bucket's block that lie in different groups and have similar signatures."""
-    block = block.sort_values("row")
+def _across(block: pd.DataFrame, similarity: float, every: bool) -> pd.DataFrame:
+    """Pairs of a bucket's block that lie in different groups and have similar signatures.
+
+    They are the most similar row for each one outside the main group, or ``every`` such pair.
+    """
     own, strays = block[block["own"]], block[block["stray"]]
     rows, roots = own["row"].to_numpy(), own["root"].to_numpy()
     table = np.frombuffer(b"".join(own["signature"]), np.uint8).reshape(len(own), -1) if len(own) else None
-    found = []
+    found = [np.zeros((0, 2), np.int64)]
     for row, root, signature in zip(strays["row"], strays["root"], strays["signature"]) if len(own) else ():
-        alike = (table == np.frombuffer(signature, np.uint8)).mean(axis=1) >= similarity
-        other = rows[alike & (roots != root)]
+        alike = (table == np.frombuffer(signature, np.uint8)).mean(axis=1) * (roots != root)
+        close = np.flatnonzero(alike >= similarity)
+        other = rows[close if every else close[alike[close].argsort()[-1:]]]
         found.append(np.stack([np.minimum(other, row), np.maximum(other, row)], 1))
-    pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+    pairs = np.unique(np.concatenate(found), axis=0)
     return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
+def _open_pairs(shared: DataFrame, sketches: DataFrame, groups: DataFrame, similarity: float, every: bool) -> DataFrame:
+    """Candidate pairs in buckets whose members lie in several groups.
+
+    Members outside the group of the bucket's first row meet all members,
+    in blocks of at most about BLOCK of them.
+    """
+    placed = _labelled(shared.withColumn("set_row", F.col("row")), groups)
+    main = F.max(F.when(F.col("row") == F.col("first"), F.col("root"))).alias("main")
+    split = placed.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"), main)
+    split = split.filter("low <> high").select("band", "key", "main")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    home = F.pmod(F.xxhash64("row"), blocks).cast("int")
+    open_rows = (
+        placed.join(split, ["band", "key"])
+        .withColumns({"stray": F.col("root") != F.col("main"), "home": home})
+        .withColumn("block", F.explode(F.when(F.col("stray"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array("home"))))
+        .withColumn("own", F.col("block") == F.col("home"))
+        .join(sketches.select("row", "signature"), "row")
+        .select("band", "key", "block", "row", "root", "stray", "own", "signature")
+    )
+    return open_rows.groupBy("band", "key", "block").applyInPandas(lambda x: _across(x, similarity, every), "a bigint, b bigint").distinct()
+
+
 def _labelled(members: DataFrame, groups: DataFrame) -> DataFrame:
     """``members`` with the ``root`` of the group that their set belongs to."""
     roots = groups.select(F.col("node").alias("set_row"), "root")
@@ -152,8 +180,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     Equal sets are grouped first, so thousands of copies count once. In a
     bucket of a band every member is checked against the smallest. Buckets
     whose members then still lie in several groups have the members outside
-    the smallest one's group compared with all others by signature, and the
-    similar ones checked, so no link depends on the choice of the first.
+    the smallest one's group compared with all others by signature. The most
+    similar ones are checked first, then all similar ones that are still in
+    different groups, so no link depends on the order.
     """
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -172,29 +201,18 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     shared = stage(banded.join(buckets, ["band", "key"]), "shared-buckets")
 
     pairs = shared.filter("row <> first").select(F.col("first").alias("a"), F.col("row").alias("b")).distinct()
-    links = stage(_verify(pairs, members, docs, words, percent), "verified-links")
+    links = stage(_verify(stage(pairs, "candidate-pairs"), members, docs, words, percent), "verified-links")
     groups = connected_components(links)
 
-    placed = _labelled(shared.withColumn("set_row", F.col("row")), groups)
-    split = placed.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.when(F.col("row") == F.col("first"), F.col("root"))).alias("main"))
-    split = split.filter("low <> high").select("band", "key", "main")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    home = F.pmod(F.xxhash64("row"), blocks).cast("int")
-    stray = F.col("root") != F.col("main")
-    open_rows = (
-        placed.join(split, ["band", "key"])
-        .withColumns({"stray": stray, "home": home})
-        .withColumn("block", F.explode(F.when(F.col("stray"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array("home"))))
-        .withColumn("own", F.col("block") == F.col("home"))
-        .join(sketches.select("row", "signature"), "row")
-        .select("band", "key", "block", "row", "root", "stray", "own", "signature")
-    )
-    # Far enough below the threshold that an estimate from a whole signature does not miss.
-    enough = percent / 100 - 0.25
-    more = open_rows.groupBy("band", "key", "block").applyInPandas(lambda x: _across(x, enough), "a bigint, b bigint").distinct()
-    more = stage(_verify(more, members, docs, words, percent), "verified-links")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    # First the best match of each row that is still outside, which joins most of a large group, then all that is left.
+    for every in (False, True):
+        pairs = stage(_open_pairs(shared, sketches, groups, percent / 100 - SLACK, every), "candidate-pairs")
+        if pairs.isEmpty():
+            break
+        more = stage(_verify(pairs, members, docs, words, percent), "verified-links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = connected_components(links)
 
     rows = _labelled(members, groups)
     least = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -205,5 +223,5 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with the row of the smallest ``doc_id`` of each group of near duplicates."""
-    decided = stage(near_copies(docs, words, percent).filter("kept").select("doc_id", "text_hash"), "kept-groups")
-    return keep_documents(docs, decided)
+    dropped = near_copies(docs, words, percent).filter("not kept").select("doc_id", "text_hash", F.lit(0).alias("left"))
+    return thin_out(docs, stage(dropped.distinct(), "near-copies"))

@@ -38,12 +38,8 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` and text are listed in ``kept(doc_id, text_hash)``.
-
-    The text takes part so that rows sharing a ``doc_id`` are told apart;
-    nulls match nulls.
-    """
-    keys = kept.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows listed in ``dropped(doc_id, text_hash)``; nulls match nulls."""
+    keys = dropped.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     same = docs["doc_id"].eqNullSafe(keys["_id"]) & (F.xxhash64(docs["text"]) == keys["_hash"])
-    return docs.join(keys, same, "left_semi")
+    return docs.join(keys, same, "left_anti")
