@@ -29,9 +29,6 @@ from newsfold.llm.words import hash_words, mix, shingle_sets, shingles, slices
 ROWS = 4
 #: Chance that a pair just at the threshold shares no band.
 MISS = 1e-5
-#: How far a pair's similarity by signature may lie below the threshold before its texts are not compared:
-#: more than four standard deviations of the estimate.
-SLACK = 0.2
 #: Members of a bucket that one task compares at a time.
 BLOCK = 4096
 
@@ -92,9 +89,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int, bands: int) -> Iterato
                 pa.array(sizes),
                 pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * bands), flat),
-                pa.array([x.tobytes() for x in signature.astype(np.uint8)], pa.binary()),
             ],
-            ["row", "doc_id", "text_hash", "n_shingles", "set_digest", "bands", "signature"],
+            ["row", "doc_id", "text_hash", "n_shingles", "set_digest", "bands"],
         )
 
 
@@ -118,26 +114,42 @@ def _verify(pairs: DataFrame, members: DataFrame, docs: DataFrame, size: int, pe
     return both.select("a", "b", "text_a", "text_b").mapInArrow(partial(_compare, size=size, percent=percent), "a bigint, b bigint")
 
 
-def _across(block: pd.DataFrame, similarity: float, every: bool) -> pd.DataFrame:
-    """Pairs of a bucket's block that lie in different groups and have similar signatures.
+def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        sets = [x.tobytes() for x in shingle_sets(batch.column("text"), size)]
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sets, pa.binary())], ["row", "shingles"])
+
+
+def _across(block: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links that join the groups in a bucket's block, checked on full sets.
 
-    They are the most similar row for each one outside the main group, or ``every`` such pair.
+    Groups are united as links are found, so a block gives fewer links than
+    it has groups, however many of its pairs are similar.
     """
-    own, strays = block[block["own"]], block[block["stray"]]
-    rows, roots = own["row"].to_numpy(), own["root"].to_numpy()
-    table = np.frombuffer(b"".join(own["signature"]), np.uint8).reshape(len(own), -1) if len(own) else None
-    found = [np.zeros((0, 2), np.int64)]
-    for row, root, signature in zip(strays["row"], strays["root"], strays["signature"]) if len(own) else ():
-        alike = (table == np.frombuffer(signature, np.uint8)).mean(axis=1) * (roots != root)
-        close = np.flatnonzero(alike >= similarity)
-        other = rows[close if every else close[alike[close].argsort()[-1:]]]
-        found.append(np.stack([np.minimum(other, row), np.maximum(other, row)], 1))
-    pairs = np.unique(np.concatenate(found), axis=0)
-    return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-
-def _open_pairs(shared: DataFrame, sketches: DataFrame, groups: DataFrame, similarity: float, every: bool) -> DataFrame:
-    """Candidate pairs in buckets whose members lie in several groups.
+    own, strays, found = block[block["own"]], block[block["stray"]], []
+    if len(own):
+        sets = [np.frombuffer(x, _U) for x in own["shingles"]]
+        known, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        sizes, rows, group = np.array([len(x) for x in sets]), own["row"].to_numpy(), own["root"].to_numpy().copy()
+        starts, united = np.cumsum(sizes) - sizes, {}
+        for row, root, shingles_of in zip(strays["row"], strays["root"], strays["shingles"]):
+            one = np.frombuffer(shingles_of, _U)
+            while root in united:
+                root = united[root]
+            at = np.minimum(np.searchsorted(known, one), len(known) - 1)
+            marked = np.zeros(len(known), np.int32)
+            marked[at[known[at] == one]] = 1
+            shared = np.add.reduceat(marked[codes], starts)
+            linked = 100 * shared >= percent * (sizes + len(one) - shared)
+            while len(other := np.flatnonzero(linked & (group != root))):
+                found.append((row, rows[other[0]]))
+                united[group[other[0]]] = root
+                group[group == group[other[0]]] = root
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def _links_across(shared: DataFrame, members: DataFrame, docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between the groups that meet in a bucket.
 
     Members outside the group of the bucket's first row meet all members,
     in blocks of at most about BLOCK of them.
@@ -146,17 +158,20 @@ def _open_pairs(shared: DataFrame, sketches: DataFrame, groups: DataFrame, simil
     main = F.max(F.when(F.col("row") == F.col("first"), F.col("root"))).alias("main")
     split = placed.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"), main)
     split = split.filter("low <> high").select("band", "key", "main")
+    met = stage(placed.join(split, ["band", "key"]), "split-buckets")
+    wanted = stage(members.join(met.select("row").distinct(), "row", "left_semi").select("row", "doc_id", "text_hash"), "split-rows")
+    sets = stage(texts_of(docs, wanted).mapInArrow(partial(_sets, size=words), "row bigint, shingles binary"), "split-sets")
+
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     home = F.pmod(F.xxhash64("row"), blocks).cast("int")
-    open_rows = (
-        placed.join(split, ["band", "key"])
-        .withColumns({"stray": F.col("root") != F.col("main"), "home": home})
+    spread = (
+        met.withColumns({"stray": F.col("root") != F.col("main"), "home": home})
         .withColumn("block", F.explode(F.when(F.col("stray"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array("home"))))
         .withColumn("own", F.col("block") == F.col("home"))
-        .join(sketches.select("row", "signature"), "row")
-        .select("band", "key", "block", "row", "root", "stray", "own", "signature")
+        .join(sets, "row")
+        .select("band", "key", "block", "row", "root", "stray", "own", "shingles")
     )
-    return open_rows.groupBy("band", "key", "block").applyInPandas(lambda x: _across(x, similarity, every), "a bigint, b bigint").distinct()
+    return spread.groupBy("band", "key", "block").applyInPandas(lambda x: _across(x, percent), "a bigint, b bigint").distinct()
 
 
 def _labelled(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -180,15 +195,14 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     Equal sets are grouped first, so thousands of copies count once. In a
     bucket of a band every member is checked against the smallest. Buckets
     whose members then still lie in several groups have the members outside
-    the smallest one's group compared with all others by signature. The most
-    similar ones are checked first, then all similar ones that are still in
-    different groups, so no link depends on the order.
+    the smallest one's group compared with all others, so no link depends on
+    the choice of the first.
     """
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     bands = bands_for(percent / 100)
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    kinds = f"row bigint, doc_id {id_type}, text_hash bigint, n_shingles bigint, set_digest binary, bands array<bigint>, signature binary"
+    kinds = f"row bigint, doc_id {id_type}, text_hash bigint, n_shingles bigint, set_digest binary, bands array<bigint>"
     sketches = stage(numbered.mapInArrow(partial(_sketch, size=words, bands=bands), kinds), "sketches")
 
     sets = sketches.filter("n_shingles > 0").groupBy("set_digest").agg(F.min("row").alias("set_row"))
@@ -204,15 +218,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     links = stage(_verify(stage(pairs, "candidate-pairs"), members, docs, words, percent), "verified-links")
     groups = connected_components(links)
 
-    # First the best match of each row that is still outside, which joins most of a large group, then all that is left.
-    for every in (False, True):
-        pairs = stage(_open_pairs(shared, sketches, groups, percent / 100 - SLACK, every), "candidate-pairs")
-        if pairs.isEmpty():
-            break
-        more = stage(_verify(pairs, members, docs, words, percent), "verified-links")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = connected_components(links)
+    more = stage(_links_across(shared, members, docs, groups, words, percent), "links-across")
+    if not more.isEmpty():
+        groups = connected_components(links.unionByName(more))
 
     rows = _labelled(members, groups)
     least = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -79,14 +79,15 @@ def _score(batches: Iterator[pa.RecordBatch], ratio) -> Iterator[pa.RecordBatch]
 def importance_weights(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id, text_hash, log_weight, n_grams`` for each row of ``docs(doc_id, text, ...)``.
 
-    ``target(doc_id)`` lists documents that are like what is wanted. The
+    ``target(doc_id)`` lists at most LABELLED documents that are like what is wanted. The
     models are counted over all rows; only the counts of the ``BUCKETS``
     n-grams reach the driver. Empty and null texts weigh 0.
     """
     spark = docs.sparkSession
     marks = target.select(F.col("doc_id").alias("_id")).distinct().withColumn("_target", F.lit(True))
     texts = docs.select("doc_id", "text")
-    marked = texts.join(marks, F.col("doc_id") == F.col("_id"), "left").select("text", F.coalesce("_target", F.lit(False)).alias("target"))
+    # Bounded: the graded documents are at most LABELLED.
+    marked = texts.join(F.broadcast(marks), F.col("doc_id") == F.col("_id"), "left").select("text", F.coalesce("_target", F.lit(False)).alias("target"))
     grams = marked.mapInArrow(_count, "gram int, all_texts bigint, target_texts bigint").groupBy("gram").agg(F.sum("all_texts").alias("n"), F.sum("target_texts").alias("t")).toArrow()
     counts = np.zeros((2, BUCKETS))
     counts[0][grams["gram"].to_numpy()], counts[1][grams["gram"].to_numpy()] = grams["n"].to_numpy(), grams["t"].to_numpy()
@@ -135,7 +136,7 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     graded = stage(graded.orderBy(F.xxhash64("doc_id")).limit(LABELLED), "labels")
     weights = stage(importance_weights(docs, graded.filter("quality = 1")), "weights")
     weights = weights.withColumn("per_gram", F.col("log_weight") / F.greatest("n_grams", F.lit(1)))
-    seen = weights.filter("n_grams > 0").join(graded, "doc_id").select("per_gram", "quality").toArrow()
+    seen = weights.filter("n_grams > 0").join(F.broadcast(graded), "doc_id").select("per_gram", "quality").toArrow()
     value, good = seen["per_gram"].to_numpy(), seen["quality"].to_numpy() == 1
     cut = float("-inf")
     if good.any() and not good.all():
