@@ -56,7 +56,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     license, notice, containment, first_word``. A notice is found where at
     least ``percent`` % of its shingles lie within a stretch of text of about
     its length; ``notice`` is its place in the license's list, and
-    ``first_word`` the place of the best such stretch, the first of equals.
+    ``first_word`` the place where the best such stretch starts to agree, the first of equals.
     ``notices`` maps licenses to texts of five words or more, and travels with
     the plan. Rows with null or empty texts have no result; repeated rows give
     repeated results. Other columns are not read.
@@ -85,7 +85,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
         start = F.greatest(F.lit(0), F.col("position") - F.col("offset") - spare)
         stretch = F.slice("shingles", start + 1, F.size(wanted) + 2 * spare)
         share = F.size(F.array_intersect(wanted, stretch)) / F.size(F.array_distinct(wanted))
-        first = F.greatest(F.lit(0), F.col("position") - F.col("offset"))
+        first = start + F.array_position(stretch, F.get(F.array_intersect(stretch, wanted), F.lit(0))) - 1
         rows = hits.select("row", "doc_id", "license", "notice", share.alias("containment"), first.alias("first_word"))
         found = rows if found is None else found.unionByName(rows)
     best = F.max(F.struct("containment", (-F.col("first_word")).alias("place"))).alias("best")
