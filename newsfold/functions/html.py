@@ -55,16 +55,13 @@ class Node:
 
 
 def _text_of(node: Node) -> str:
-    out = []
-
-    def walk(n):
-        for c in n.children:
-            if isinstance(c, str):
-                out.append(c)
-            else:
-                walk(c)
-
-    walk(node)
+    out, stack = [], list(reversed(node.children))
+    while stack:  # pages can nest deeper than Python calls may
+        child = stack.pop()
+        if isinstance(child, str):
+            out.append(child)
+        else:
+            stack.extend(reversed(child.children))
     return "".join(out)
 
 
@@ -141,10 +138,18 @@ def document_base(tree: _TreeBuilder, page_url: str | None) -> str | None:
         if node.tag == "base" and "href" in node.attrs:
             if page_url is None:
                 return node.attrs["href"]
-            return urljoin(page_url, node.attrs["href"])
+            return _joined(page_url, node.attrs["href"])
     return page_url
 
 
+def _joined(base: str, href: str) -> str:
+    """``href`` against ``base``; as it stands where either is no valid URL."""
+    try:
+        return urljoin(base, href)
+    except ValueError:
+        return href
+
+
 def resolve_href(base: str | None, href: str | None) -> str | None:
     if href is None:
         return None
@@ -152,7 +157,7 @@ def resolve_href(base: str | None, href: str | None) -> str | None:
         return urldefrag(base)[0] if base is not None else ""
     if base is None:
         return href
-    return urljoin(base, href)
+    return _joined(base, href)
 
 
 def anchors(tree: _TreeBuilder, base: str | None):

@@ -271,14 +271,17 @@ def story_page_coverage_latest(spark, tables_dir):
 
 
 def read_story_index(spark, tables_dir):
+    quarantine_archive_docs(spark, tables_dir)
     return ar.read_story_index(_t(spark, tables_dir).archive_docs)
 
 
 def read_coverages(spark, tables_dir):
+    quarantine_archive_docs(spark, tables_dir)
     return ar.read_coverages(_t(spark, tables_dir).archive_docs)
 
 
 def read_snapshots(spark, tables_dir):
+    quarantine_archive_docs(spark, tables_dir)
     return ar.read_snapshots(_t(spark, tables_dir).archive_docs)
 
 
@@ -286,10 +289,6 @@ def manifest_from_archive(spark, tables_dir):
     return ar.manifest_from_archive(_t(spark, tables_dir).archive_docs)
 
 
-def quarantine_archive_docs(spark, tables_dir):
-    return ar.quarantine_archive_docs(_t(spark, tables_dir).archive_docs)
-
-
 # ---------------------------------------------------------------------------
 # Reports over the snapshot and the coverage groups
 
@@ -352,6 +351,11 @@ def group_title_frequencies(spark, tables_dir):
 # Redirect fallbacks
 
 
+def resolution_latency_daily(spark, tables_dir):
+    """Time that requests took to resolve, per day and outcome."""
+    return rd.resolution_latency_daily(_decisions(_t(spark, tables_dir)), _t(spark, tables_dir).redirect_hops)
+
+
 def unwrap_urls(spark, tables_dir):
     t = _t(spark, tables_dir)
     resolved = _resolved(t).select(F.col("resolved_url").alias("url"))
@@ -371,6 +375,8 @@ def interstitial_fallback_resolution(spark, tables_dir):
 
 
 def read_search_requests(spark, tables_dir):
+    store = SnapshotStore(spark, store_root(spark, tables_dir, "search"))
+    store.write_quarantine(se.rejected_requests(_t(spark, tables_dir).search_batches))
     return se.read_search_requests(_t(spark, tables_dir).search_batches)
 
 
@@ -411,6 +417,7 @@ def batch_search(spark, tables_dir):
     store.write_quarantine(se.rejected_requests(t.search_batches))
     out = se.batch_search(t.search_batches, t.captures)
     out.write.mode("overwrite").parquet(store.path("responses"))
+    se.response_docs(spark.read.parquet(store.path("responses"))).write.mode("overwrite").parquet(store.path("response_docs"))
     return spark.read.parquet(store.path("responses")).orderBy("batch_id", "request_pos")
 
 
@@ -429,9 +436,9 @@ def write_search_responses(spark, tables_dir):
 def _archive_window(t: Tables):
     """(start, end, now) of the archive: its first and last day and its last write."""
     files = ar.archive_files(t.archive_docs)
-    r = files.agg(F.min("run_date").alias("a"), F.max("run_date").alias("b"), F.max("modified_at").alias("m")).first()
-    now = r.m.replace(tzinfo=dt.timezone.utc) if r.m.tzinfo is None else r.m
-    return r.a, r.b, now
+    last = F.unix_micros(F.max("modified_at")).alias("m")  # a timestamp would arrive in the driver's time zone
+    r = files.agg(F.min("run_date").alias("a"), F.max("run_date").alias("b"), last).first()
+    return r.a, r.b, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=r.m or 0)
 
 
 def run_status(spark, tables_dir, start=None, end=None, now=None, planned=dt.time(16, 0)):
@@ -441,16 +448,21 @@ def run_status(spark, tables_dir, start=None, end=None, now=None, planned=dt.tim
 
 
 def archive_audit(spark, tables_dir, start=None, end=None, now=None, planned=dt.time(16, 0)):
-    return run_status(spark, tables_dir, start, end, now, planned)
+    """Status of every day for all editions with any file, also those without an index."""
+    t = _t(spark, tables_dir)
+    a, b, m = _archive_window(t)
+    editions = ar.archive_files(t.archive_docs).select("edition").filter("edition is not null")
+    return rp.run_status(ar.manifest_from_archive(t.archive_docs), start or a, end or b, now or m, planned, editions)
 
 
 def collection_gaps(spark, tables_dir, start=None, end=None):
-    return rp.collection_gaps(run_status(spark, tables_dir, start, end))
+    return rp.collection_gaps(archive_audit(spark, tables_dir, start, end))
 
 
 def archive_snapshot_consistency(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return rp.archive_snapshot_consistency(ar.read_story_index(t.archive_docs), ar.read_snapshots(t.archive_docs))
+    return rp.archive_snapshot_consistency(ar.read_story_index(t.archive_docs), ar.read_snapshots(t.archive_docs),
+                                           ar.with_validity(ar.archive_files(t.archive_docs)))
 
 
 def archive_vs_rebuild_diff(spark, tables_dir):
@@ -474,6 +486,8 @@ def archive_import(spark, tables_dir, table_name="newsfold_archive"):
     rows.hint("rebalance", "edition", "run_date").write.mode("overwrite").partitionBy("edition", "run_date").parquet(path)
     if not spark.catalog.tableExists(table_name):
         spark.catalog.createTable(table_name, path=path, source="parquet")
+    else:  # it may show another folder's import
+        spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{path}'")
     spark.catalog.recoverPartitions(table_name)
     spark.catalog.refreshTable(table_name)
     return spark.read.parquet(path).select(*rows.columns)

@@ -210,8 +210,15 @@ def coverage_docs(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def assemble_snapshot(snapshot_rows: DataFrame) -> DataFrame:
-    """One JSON document per (edition, run_date): section → [{url, articles}] in index order."""
+def assemble_snapshot(snapshot_rows: DataFrame, strict: bool = False) -> DataFrame:
+    """One JSON document per (edition, run_date): section → [{url, articles}] in index order.
+
+    With ``strict`` the job fails on a listed story without coverage.
+    """
+    if strict:
+        missing = F.col("story_url").isNotNull() & F.coalesce(F.col("status") == "missing_coverage", F.lit(False))
+        message = F.concat(F.lit("no coverage of "), F.col("story_url"))
+        snapshot_rows = snapshot_rows.filter(F.when(missing, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
     story_keys = ["edition", "run_date", "section_pos", "section", "story_pos", "story_url"]
     stories = coverage_docs(snapshot_rows, story_keys)
     sections = stories.groupBy("edition", "run_date", "section_pos", "section").agg(

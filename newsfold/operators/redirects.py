@@ -106,12 +106,10 @@ def first_resolved_attempt(results: DataFrame, tolerated_links: DataFrame, max_a
         status.alias("status"), "first_logged",
     )
     if strict:
-        out = out.withColumn(
-            "status",
-            F.when(F.col("status").isin("error", "unresolved"),
-                   F.raise_error(F.concat(F.lit("unresolvable link: "), F.col("wrapper_url"))))
-            .otherwise(F.col("status")),
-        )
+        message = F.concat(F.lit("unresolvable link: "), F.col("wrapper_url"))
+        failed = F.col("status").isin("error", "unresolved")
+        # In a filter, which runs whatever columns the caller selects.
+        out = out.filter(F.when(failed, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
     return out
 
 
@@ -210,6 +208,18 @@ def approx_chain_length_quantiles(chains: DataFrame, accuracy: int = 10_000) ->
     )
 
 
+def resolution_latency_daily(decisions: DataFrame, hops: DataFrame) -> DataFrame:
+    """Per day and outcome, how long requests took from their first to their last logged hop, in milliseconds."""
+    logged = F.unix_micros("logged_at")
+    spans = hops.groupBy("request_id").agg((F.max(logged) - F.min(logged)).alias("_us"))
+    rows = decisions.select("request_id", "run_date", "status").join(spans, "request_id")
+    rank = lambda p: (F.expr(f"percentile_disc({p}) within group (order by _us)") / 1000.0)
+    return rows.groupBy("run_date", "status").agg(
+        F.count(F.lit(1)).alias("requests"), (F.avg("_us") / 1000.0).alias("mean_ms"), rank(0.5).alias("p50_ms"),
+        rank(0.95).alias("p95_ms"), (F.max("_us") / 1000.0).alias("max_ms"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Fallbacks from captured interstitial pages
 
@@ -222,8 +232,9 @@ def unwrap_urls(urls: DataFrame, param: str = "next_url", host_prefix: str = "co
     url = F.col("url")
     pattern = rf"[?&]{param}=([^&#]*)"
     host = url_host(url)
-    decoded = F.try_url_decode(F.regexp_extract(url, pattern, 1))
-    candidate = F.when(F.coalesce(host.startswith(host_prefix), F.lit(False)) & url.rlike(pattern), decoded)
+    query = F.substring_index(url, "#", 1)  # a fragment has no parameters
+    decoded = F.try_url_decode(F.regexp_extract(query, pattern, 1))
+    candidate = F.when(F.coalesce(host.startswith(host_prefix), F.lit(False)) & query.rlike(pattern), decoded)
     unwrapped = F.coalesce(candidate, url)
     return urls.select("url").distinct().select("url", unwrapped.alias("unwrapped"), (unwrapped != url).alias("changed"))
 

@@ -23,13 +23,16 @@ def _date_range(spark, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def run_status(manifest: DataFrame, start: dt.date, end: dt.date, now: dt.datetime,
-               planned: dt.time = dt.time(16, 0)) -> DataFrame:
+               planned: dt.time = dt.time(16, 0), editions: DataFrame | None = None) -> DataFrame:
     """Status per edition and date: 'not_yet' (no index), 'error' (index only), 'ok' (both).
 
+    ``editions(edition)`` adds editions that the manifest lacks.
+
     ``due`` marks today when it is not 'ok' and the UTC time is at or after ``planned``.
     """
     spark = manifest.sparkSession
-    editions = manifest.select("edition").distinct()
+    listed = manifest.select("edition")
+    editions = (listed if editions is None else listed.union(editions.select("edition"))).distinct()
     grid = editions.crossJoin(_date_range(spark, start, end))
     present = manifest.groupBy("edition", "run_date").agg(
         F.bool_or(F.col("artifact") == "index").alias("_index"),
@@ -265,12 +268,12 @@ def _zero(name: str):
     return F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
 
 
-def archive_snapshot_consistency(index: DataFrame, snapshots: DataFrame) -> DataFrame:
+def archive_snapshot_consistency(index: DataFrame, snapshots: DataFrame, files: DataFrame) -> DataFrame:
+    """Stories of index and snapshot compared, for days with a valid file of each in ``files``; files can be empty."""
     idx = index.filter(F.col("story_url").isNotNull()).select("edition", "run_date", "section", "story_url").distinct()
     snap = snapshots.select("edition", "run_date", "section", "story_url").distinct()
-    days = index.select("edition", "run_date").distinct().join(
-        snapshots.select("edition", "run_date").distinct(), ["edition", "run_date"]
-    )
+    kinds = files.filter("valid").groupBy("edition", "run_date").agg(F.collect_set("file_type").alias("_kinds"))
+    days = kinds.filter(F.array_contains("_kinds", "index") & F.array_contains("_kinds", "snapshot")).drop("_kinds")
     keys = ["edition", "run_date", "section", "story_url"]
     full = idx.withColumn("_i", F.lit(True)).join(snap.withColumn("_s", F.lit(True)), keys, "full")
     counts = full.groupBy("edition", "run_date").agg(

@@ -22,7 +22,7 @@ def validate_section_urls(sections: DataFrame, prefix: str = TOPIC_PREFIX, stric
     if strict:
         message = F.concat(F.lit("section URL outside "), F.lit(prefix), F.lit(": "),
                            F.coalesce(F.col("section_url"), F.lit("null")))
-        out = out.withColumn("valid", F.when(F.col("valid"), F.lit(True)).otherwise(F.raise_error(message)))
+        out = out.filter(F.when(F.col("valid"), F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
     return out
 
 
@@ -126,7 +126,9 @@ def apply_exclusions(index: DataFrame, excluded_stories: DataFrame) -> DataFrame
 def saved_coverage_keys(archive_docs: DataFrame) -> DataFrame:
     """(edition, story_id, saved_on) of coverage cache files that load as JSON objects."""
     files = archive_files(archive_docs).filter(F.col("file_type") == "coverage")
-    return files.filter(_object(F.col("doc")).isNotNull()).select(
+    # Read as the one element of an array, a document with text after its object fails to parse.
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col("doc"), F.lit("]"))).isNotNull()
+    return files.filter(_object(F.col("doc")).isNotNull() & alone).select(
         "edition", "story_id", utc_date(F.col("modified_at")).alias("run_date")
     ).distinct()
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -47,7 +46,8 @@ def store_root(spark: SparkSession, tables_dir: str, job: str) -> str:
     """Folder of one job's durable output for one input folder.
 
     Stores are keyed by the input folder so that two datasets never share
-    state (a stream checkpoint of one would otherwise skip the other).
+    state (a stream checkpoint of one would otherwise skip the other). The
+    path counts as given, so the store is the same from every working folder.
     """
-    key = hashlib.sha1(os.path.abspath(tables_dir.rstrip("/")).encode()).hexdigest()[:12]
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/newsfold/{key}/{job}"

@@ -32,6 +32,9 @@ COVERAGE_ROWS_SCHEMA = (
     "link_pos bigint, wrapper_url string, article_url string, status string"
 )
 COVERAGE_ROWS_SCHEMA_COLUMNS = [c.split()[0] for c in COVERAGE_ROWS_SCHEMA.split(", ")]
+REPORT_SCHEMA = "edition string, run_date date, action string, rows_written bigint, write_id bigint"
+#: Status of a row that says that a story's earlier coverage no longer counts.
+FORGOTTEN = "forgotten"
 MANIFEST_SCHEMA = "edition string, run_date date, artifact string, action string, write_id bigint"
 
 
@@ -102,7 +105,39 @@ class SnapshotStore:
     def read_coverage(self) -> DataFrame:
         """Latest saved document per (edition, run_date, story_id)."""
         rows = self._read("coverage", COVERAGE_SCHEMA)
-        return rows.groupBy(*DAY, "story_id").agg(F.max_by("doc", "write_id").alias("doc"))
+        latest = rows.groupBy(*DAY, "story_id").agg(F.max_by(F.struct("doc"), "write_id").alias("last"))
+        return latest.select(*DAY, "story_id", "last.doc").filter(F.col("doc").isNotNull())
+
+    def forget_coverage(self, days: DataFrame) -> None:
+        """Let all coverage saved for ``days`` count no more; what is saved later does."""
+        write_id = F.lit(self._write_id())
+        docs = self.read_coverage().join(days, DAY, "left_semi")
+        docs = docs.select("story_id", F.lit(None).cast("string").alias("doc"), write_id.alias("write_id"), *DAY)
+        docs.write.mode("append").partitionBy(*DAY).parquet(self.path("coverage"))
+        known = self.read_coverage_rows()
+        gone = known.join(days, DAY, "left_semi").select(*DAY, "story_id").distinct()
+        blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in known.schema if f.name not in (*DAY, "story_id", "status")]
+        gone = gone.select(*DAY, "story_id", *blank, F.lit(FORGOTTEN).alias("status"), write_id.alias("write_id"))
+        gone.write.mode("append").partitionBy(*DAY).parquet(self.path("coverage_rows"))
+
+    def read_rows(self, table: str) -> DataFrame:
+        """Rows of the last write of each day in a table of flat rows."""
+        rows = self.spark.read.parquet(self.path(table))
+        last = rows.groupBy(*DAY).agg(F.max("_write").alias("_write"))
+        return rows.join(last, [*DAY, "_write"], "left_semi").filter(~F.col("_marker")).drop("_write", "_marker")
+
+    # ------------------------------------------------------------------
+    # Report of refreshed days
+
+    def append_report(self, rows: DataFrame) -> None:
+        """Record (edition, run_date, action, rows_written) of produced days."""
+        rows = rows.select(*DAY, "action", F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"))
+        rows.withColumn("write_id", F.lit(self._write_id())).write.mode("append").parquet(self.path("refresh_report"))
+
+    def read_report(self) -> DataFrame:
+        """The last record of each (edition, run_date, action)."""
+        rows = self._read("refresh_report", REPORT_SCHEMA)
+        return rows.groupBy(*DAY, "action").agg(F.max_by("rows_written", "write_id").alias("rows_written"))
 
     def append_coverage_rows(self, rows: DataFrame) -> None:
         """Append flat coverage rows (one per story, group and link) under a new write id."""
@@ -113,15 +148,17 @@ class SnapshotStore:
         """Rows of the latest write of each (edition, run_date, story_id)."""
         try:
             rows = self.spark.read.parquet(self.path("coverage_rows"))
-        except AnalysisException:
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
             return self.spark.createDataFrame([], COVERAGE_ROWS_SCHEMA)
         latest = rows.groupBy(*DAY, "story_id").agg(F.max("write_id").alias("write_id"))
-        return rows.join(latest, [*DAY, "story_id", "write_id"], "left_semi").drop("write_id").select(
-            *COVERAGE_ROWS_SCHEMA_COLUMNS
+        return rows.join(latest, [*DAY, "story_id", "write_id"], "left_semi").select(*COVERAGE_ROWS_SCHEMA_COLUMNS).filter(
+            F.col("status").isNull() | (F.col("status") != FORGOTTEN)
         )
 
     def saved_coverage_keys(self) -> DataFrame:
-        return self._read("coverage", COVERAGE_SCHEMA).select(*DAY, "story_id").distinct()
+        return self.read_coverage().select(*DAY, "story_id")
 
     # ------------------------------------------------------------------
     # Manifest and quarantine
