@@ -81,7 +81,8 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     found = None
     for b in bands:
         hits = texts.select("row", "doc_id", "shingles", F.posexplode(f"keys{b}").alias("position", "key"))
-        hits = hits.join(windows[b].withColumnRenamed("shingles", "template"), "key")
+        # As bounded as the notices that the caller gives; the texts' arrays stay where they are.
+        hits = hits.join(F.broadcast(windows[b].withColumnRenamed("shingles", "template")), "key")
         start = F.greatest(F.lit(0), F.col("position") - F.col("offset") - spare)
         stretch = F.slice("shingles", start + 1, F.size(wanted) + 2 * spare)
         share = F.size(F.array_intersect(wanted, stretch)) / F.size(F.array_distinct(wanted))
