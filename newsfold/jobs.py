@@ -44,7 +44,7 @@ def flag_blocked_pages(spark, tables_dir):
 
 
 def extract_links(spark, tables_dir):
-    return pg.extract_links(_t(spark, tables_dir).captures)
+    return pg.extract_links(pg.spread(_t(spark, tables_dir).captures))
 
 
 def find_link_by_text(spark, tables_dir, label="More Headlines", kind="front"):
@@ -255,7 +255,7 @@ def story_page_coverage_latest(spark, tables_dir):
     t = _t(spark, tables_dir)
     groups = cov.distinct_group_links(pg.extract_coverage_groups(t.captures))
     rows = cov.attach_resolved_urls(groups, _resolved(t))
-    pages = pg.latest_of_kind(t.captures, "story").select("capture_id", "fetched_at")
+    pages = pg.latest_pages(t.captures, "story").select("capture_id", "fetched_at")
     rows = rows.join(pages, "capture_id")
     latest = rows.select("edition", "story_url", "run_date", "fetched_at", "capture_id").distinct()
     latest = latest.groupBy("edition", "story_url").agg(
@@ -360,7 +360,7 @@ def unwrap_urls(spark, tables_dir):
     t = _t(spark, tables_dir)
     resolved = _resolved(t).select(F.col("resolved_url").alias("url"))
     pages = t.captures.filter(F.col("kind") == "interstitial")
-    hrefs = pg.extract_links(pages, ["capture_id"]).select(F.col("href").alias("url"))
+    hrefs = pg.extract_links(pg.spread(pages)).select(F.col("href").alias("url"))
     urls = resolved.union(hrefs).filter(F.col("url").isNotNull())
     return rd.unwrap_urls(urls)
 
@@ -514,10 +514,12 @@ def write_story_index(spark, tables_dir):
 
 
 def write_coverages(spark, tables_dir):
+    """Documents of every listed story with coverage; only stories that the store lacks are written."""
+    story = ["edition", "run_date", "story_id"]
+    store = _store(spark, tables_dir)
     rows = coverage_build(spark, tables_dir)
-    return _store(spark, tables_dir).append_coverage(daily.coverage_documents(rows)).select(
-        "edition", "run_date", "story_id", "doc"
-    )
+    store.append_coverage(daily.coverage_documents(rows).join(store.saved_coverage_keys(), story, "left_anti"))
+    return store.read_coverage().join(rows.select(*story), story, "left_semi").select(*story, "doc")
 
 
 def write_snapshot(spark, tables_dir):

@@ -5,19 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """A lookup side for a join, left to Spark's size-checked broadcast.
-
-    Fixed lists (exclusions, tolerated links) are tiny, but nothing bounds
-    them. Spark broadcasts a join side only when its estimated size is under
-    ``spark.sql.autoBroadcastJoinThreshold`` at planning time, and adaptive
-    execution re-checks the measured size of the side before switching a
-    shuffle join to a broadcast, so a list that grows falls back to a
-    shuffle join instead of flooding executors. No hint is added here, as a
-    hint would bypass that check.
-    """
-    return df
-
 
 def top_k(df: DataFrame, keys: list[str], primary: str, order: list, k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows per ``keys`` by ``order`` (whose first term is ``primary`` descending).

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newsfold.functions.columns import story_id as story_id_of
 from newsfold.functions.columns import usable
 from newsfold.operators.common import last_wins_by_key
-from newsfold.operators.pages import coverage_candidates
+from newsfold.operators.pages import coverage_candidates, usable_pages
 from newsfold.operators.stories import apply_exclusions, first_listing_per_id, story_index_build
 
 SNAPSHOT_COLUMNS = ["edition", "run_date", "section_pos", "section", "story_pos", "story_url", "story_id",
@@ -99,21 +99,16 @@ def resolved_coverage(pages: DataFrame, resolved: DataFrame) -> DataFrame:
     return attach_resolved_urls(distinct_group_links(cands), resolved)
 
 
-def _coverage_for(items: DataFrame, page_ids: DataFrame, captures: DataFrame, resolved: DataFrame) -> DataFrame:
+def _coverage_for(items: DataFrame, page_ids: DataFrame, pages: DataFrame, resolved: DataFrame) -> DataFrame:
     """Coverage rows for work items (edition, run_date, story_id, story_url, excluded).
 
     Excluded stories get one row with empty coverage, stories without a
     page one 'missing_coverage' row; others one row per (group, link).
-    The pages in ``page_ids`` are parsed once, independently of the items,
-    and joined to them by capture_id at the end, so the index plan is not
-    evaluated a second time to pick the pages.
+    ``pages`` are parsed once where they are read, independently of the
+    items; only their links are joined to the items, by the capture_id that
+    ``page_ids`` gives for each story.
     """
     with_page = items.join(page_ids, ["edition", "run_date", "story_id"], "left")
-    pages = (
-        captures.filter(F.col("kind") == "story")
-        .select("capture_id", "edition", "run_date", "url", "final_url", "html")
-        .join(page_ids.select("capture_id"), "capture_id", "left_semi")
-    )
     cov = resolved_coverage(pages, resolved).select(
         "capture_id", "group_pos", "group_title", "link_pos", "link_url", "article_url", F.col("status").alias("_ls")
     )
@@ -134,7 +129,7 @@ def daily_snapshot_build(captures: DataFrame, tab_targets: DataFrame, resolved:
     if index is None:
         index = story_index_build(captures, tab_targets)
     listed = apply_exclusions(index.filter(F.col("story_url").isNotNull()), excluded_stories)
-    rows = _coverage_for(listed, story_pages(captures), captures, resolved)
+    rows = _coverage_for(listed, story_pages(captures), usable_pages(captures, "story"), resolved)
     return rows.select(*SNAPSHOT_COLUMNS)
 
 
@@ -142,12 +137,13 @@ def coverage_build(index: DataFrame, captures: DataFrame, resolved: DataFrame, e
                    saved: DataFrame | None = None) -> DataFrame:
     """Resolved coverage for every listed story id without saved coverage, once per id."""
     firsts = first_listing_per_id(index)
-    page_ids = story_pages(captures)
+    page_ids, pages = story_pages(captures), usable_pages(captures, "story")
     if saved is not None:
         firsts = firsts.join(saved, ["edition", "run_date", "story_id"], "left_anti")
         page_ids = page_ids.join(saved, ["edition", "run_date", "story_id"], "left_anti")
+        pages = pages.join(page_ids.select("capture_id"), "capture_id", "left_semi")
     items = apply_exclusions(firsts, excluded_stories)
-    rows = _coverage_for(items, page_ids, captures, resolved)
+    rows = _coverage_for(items, page_ids, pages, resolved)
     return rows.select(
         "edition", "run_date", "story_id", "story_url", "group_pos", "group_title", "link_pos",
         F.col("link_url").alias("wrapper_url"), "article_url", "status",

@@ -45,25 +45,56 @@ def flag_blocked_pages(captures: DataFrame) -> DataFrame:
     )
 
 
+def _newest_usable(captures: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the usable capture fetched last per page, and how many captures the page has.
+
+    The maximum is taken within each map task first, so a page fetched very
+    often sends one capture from each task rather than all to one.
+    """
+    fetched = F.when(usable(F.col("html"), F.col("final_url")), F.struct("fetched_at", "capture_id"))
+    found = captures.groupBy(*PAGE_KEY).agg(
+        F.max_by(F.struct(*columns), fetched).alias("_page"), F.count(F.lit(1)).alias("n_captures")
+    )
+    return found.filter("_page is not null").select(*PAGE_KEY, *[f"_page.{c}" for c in columns], "n_captures")
+
+
 def latest_captures(captures: DataFrame) -> DataFrame:
     """The usable page per (edition, run_date, kind, url): latest fetch wins.
 
-    One shuffle on the page key. A filter on ``kind`` or ``run_date`` placed
-    after this operator is pushed below the window into the Parquet scan.
+    A filter on ``kind`` or ``run_date`` placed after this operator is
+    pushed below the aggregate into the Parquet scan.
     """
-    w = Window.partitionBy(*PAGE_KEY)
-    ranked = captures.withColumn("_usable", usable(F.col("html"), F.col("final_url")))
-    ranked = ranked.withColumn("n_captures", F.count(F.lit(1)).over(w)).filter("_usable")
-    order = Window.partitionBy(*PAGE_KEY).orderBy(F.col("fetched_at").desc(), F.col("capture_id").desc())
-    return (
-        ranked.withColumn("_rn", F.row_number().over(order))
-        .filter("_rn = 1")
-        .select(*PAGE_KEY, "capture_id", "final_url", "html", "fetched_at", "n_captures")
-    )
+    return _newest_usable(captures, ["capture_id", "final_url", "html", "fetched_at"])
+
 
+def latest_pages(captures: DataFrame, kind: str) -> DataFrame:
+    """``latest_captures`` of one kind without the HTML, to pick parsed rows by ``capture_id``."""
+    return _newest_usable(captures.filter(F.col("kind") == kind), ["capture_id", "final_url", "fetched_at"])
 
-def latest_of_kind(captures: DataFrame, kind: str) -> DataFrame:
-    return latest_captures(captures.filter(F.col("kind") == kind))
+
+def spread(pages: DataFrame) -> DataFrame:
+    """``pages`` of a scan in enough tasks to parse them.
+
+    Parsing is CPU-bound Python. A table with at least a split for each core
+    is parsed where it is read, so its HTML is never shuffled; only a
+    smaller one is dealt over more tasks.
+    """
+    spark = pages.sparkSession
+    if pages.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return pages
+    return pages.repartition(parse_partitions(spark), "capture_id")
+
+
+def usable_pages(captures: DataFrame, kind: str) -> DataFrame:
+    """All usable captures of one kind, to be parsed where they are read."""
+    wanted = (F.col("kind") == kind) & usable(F.col("html"), F.col("final_url"))
+    return spread(captures.filter(wanted).select("capture_id", "edition", "run_date", "url", "final_url", "html"))
+
+
+def of_pages(parsed: DataFrame, pages: DataFrame, *position: str) -> DataFrame:
+    """Parsed rows of the listed pages; a capture that the table repeats counts once."""
+    found = parsed.join(pages.select("capture_id"), "capture_id", "left_semi")
+    return found.dropDuplicates(["capture_id", *position])
 
 
 def newest_per(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -84,13 +115,7 @@ def _page_url(df: DataFrame) -> Column:
 
 
 def parse_partitions(spark) -> int:
-    """Task count of a parsing stage: the configured shuffle width, at least the cluster's cores.
-
-    Parsing is CPU-bound Python, so its input is spread by an explicit
-    hash repartition. Adaptive execution does not merge such a repartition
-    into a few large tasks, which it would otherwise do for pages that are
-    small in bytes but slow to parse.
-    """
+    """Task count of a small parsing stage: the configured shuffle width, at least the cluster's cores."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
 
@@ -98,7 +123,6 @@ def parse_partitions(spark) -> int:
 def _parse_stage(pages: DataFrame, keep: list[str], out_fields: list[T.StructField], extract) -> DataFrame:
     """Run ``extract(tree, base)`` over each page; carry ``keep`` columns onto every row."""
     src = pages.select(*keep, _page_url(pages).alias("_page_url"), F.col("html").alias("_html"))
-    src = src.repartition(parse_partitions(src.sparkSession), "_page_url", keep[0])
     keep_fields = [src.schema[c] for c in keep]
     schema = T.StructType(keep_fields + out_fields)
     out_names = [f.name for f in out_fields]
@@ -197,8 +221,8 @@ def coverage_candidates(stories: DataFrame, keep: list[str]) -> DataFrame:
 
 def find_link_by_text(captures: DataFrame, label: str = "More Headlines", kind: str = "front") -> DataFrame:
     """First anchor per page whose stripped text equals ``label`` (href may be null)."""
-    pages = latest_of_kind(captures, kind)
-    links = extract_links(pages, ["edition", "run_date", "url", "capture_id"]).filter(F.col("text") == label)
+    links = extract_links(usable_pages(captures, kind), ["edition", "run_date", "url", "capture_id"])
+    links = of_pages(links.filter(F.col("text") == label), latest_pages(captures, kind), "link_pos")
     return links.groupBy("edition", "run_date", "url", "capture_id").agg(
         F.min_by(F.struct("link_pos", "href"), F.col("link_pos")).alias("_m")
     ).select("edition", "run_date", "url", "capture_id", "_m.link_pos", "_m.href")
@@ -206,11 +230,17 @@ def find_link_by_text(captures: DataFrame, label: str = "More Headlines", kind:
 
 def hub_pages(captures: DataFrame) -> DataFrame:
     """The hub page per (edition, run_date): newest usable hub capture."""
-    return newest_per(latest_of_kind(captures, "hub"), ["edition", "run_date"])
+    return newest_per(latest_pages(captures, "hub"), ["edition", "run_date"])
+
+
+def hub_tabs(captures: DataFrame) -> DataFrame:
+    """Tab strip of each day's hub page (see ``hub_tab_names``)."""
+    tabs = hub_tab_names(usable_pages(captures, "hub"), ["edition", "run_date", "capture_id"])
+    return of_pages(tabs, hub_pages(captures), "tab_pos")
 
 
 def hub_tab_counts(captures: DataFrame) -> DataFrame:
-    tabs = hub_tab_names(hub_pages(captures), ["edition", "run_date", "capture_id"])
+    tabs = hub_tabs(captures)
     named = F.when(F.col("name") != "", F.col("name"))
     return tabs.groupBy("edition", "run_date", "capture_id").agg(
         F.count("tab_pos").alias("tabs"),
@@ -225,7 +255,7 @@ def extract_sections(captures: DataFrame, tab_targets: DataFrame) -> DataFrame:
     A repeated name keeps the position of its first tab and the URL of its
     last; section_pos ranks names by first tab position.
     """
-    tabs = hub_tab_names(hub_pages(captures), ["edition", "run_date", "capture_id"]).filter(
+    tabs = hub_tabs(captures).filter(
         F.col("name").isNotNull() & (F.col("name") != "")
     )
     targets = tab_targets.groupBy("capture_id", "tab_pos").agg(F.min("section_url").alias("section_url"))
@@ -246,14 +276,16 @@ def extract_sections(captures: DataFrame, tab_targets: DataFrame) -> DataFrame:
 
 
 def extract_coverage_groups(captures: DataFrame) -> DataFrame:
-    pages = latest_of_kind(captures, "story").withColumnRenamed("url", "story_url")
-    return coverage_candidates(pages, ["capture_id", "edition", "run_date", "story_url"])
+    """Candidate groups of the latest usable page of every story URL."""
+    pages = usable_pages(captures, "story").withColumnRenamed("url", "story_url")
+    groups = coverage_candidates(pages, ["capture_id", "edition", "run_date", "story_url"])
+    return of_pages(groups, latest_pages(captures, "story"), "cand_pos", "occ_pos")
 
 
 def extract_interstitial_target(captures: DataFrame, marker: str = "https://news.example/articles/") -> DataFrame:
     """Target of interstitial pages: first no-follow link while still at a wrapper URL."""
-    pages = latest_of_kind(captures, "interstitial")
-    wrapped = pages.filter(F.coalesce(F.col("final_url").contains(marker), F.lit(False)))
+    pages = latest_pages(captures, "interstitial")
+    wrapped = usable_pages(captures, "interstitial").filter(F.coalesce(F.col("final_url").contains(marker), F.lit(False)))
     links = extract_links(wrapped, ["capture_id"])
     rel_tokens = F.split(F.lower(F.trim(F.coalesce(F.col("rel"), F.lit("")))), r"\s+")
     nofollow = (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsfold.functions.columns import url_host
-from newsfold.operators.common import broadcast_if_small, top_k
+from newsfold.operators.common import top_k
 
 WRAPPER_MARKER = "https://news.example/articles/"
 INVALID_SCHEMA_RE = r"No connection adapters were found for '([^']*)'"
@@ -88,7 +88,7 @@ def first_resolved_attempt(results: DataFrame, tolerated_links: DataFrame, max_a
         F.min_by(F.struct("result_url", "failed"), deciding).alias("_d"),
         F.min("first_logged").alias("first_logged"),
     )
-    tolerated = broadcast_if_small(tolerated_links.select(F.col("url").alias("wrapper_url")).distinct())
+    tolerated = tolerated_links.select(F.col("url").alias("wrapper_url")).distinct()
     joined = per_request.join(tolerated.withColumn("_tol", F.lit(True)), "wrapper_url", "left")
     decided = F.col("decided_attempt").isNotNull()
     status = (
@@ -164,12 +164,18 @@ def wrapper_outcome_conflicts(decisions: DataFrame) -> DataFrame:
 
 
 def wrapper_request_load(hops: DataFrame, k: int = 20) -> DataFrame:
-    """The k wrappers with the most requests per day and their share of the day's log rows."""
-    rows = hops.dropDuplicates()
-    per = rows.groupBy("run_date", "wrapper_url").agg(
-        F.count_distinct("request_id").alias("requests"), F.count(F.lit(1)).alias("hop_rows")
+    """The k wrappers with the most requests per day and their share of the day's log rows.
+
+    Copies of a row share its hop_id and count once. Each count is made from
+    the finer one before it, so a wrapper that dominates the log is spread
+    over its requests until only their counts are left.
+    """
+    rows = hops.select("run_date", "wrapper_url", "request_id", "hop_id").distinct()
+    requests = rows.groupBy("run_date", "wrapper_url", "request_id").agg(F.count(F.lit(1)).alias("hop_rows"))
+    per = requests.groupBy("run_date", "wrapper_url").agg(
+        F.count("request_id").alias("requests"), F.sum("hop_rows").alias("hop_rows")
     )
-    totals = rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("_total"))
+    totals = per.groupBy("run_date").agg(F.sum("hop_rows").alias("_total"))
     ranked = top_k(per, ["run_date"], "requests", [F.col("requests").desc(), "wrapper_url"], k)
     return ranked.join(totals, "run_date").select(
         "run_date", "rank", "wrapper_url", "requests", "hop_rows",
@@ -178,20 +184,22 @@ def wrapper_request_load(hops: DataFrame, k: int = 20) -> DataFrame:
 
 
 def redirect_loop_detection(hops: DataFrame) -> DataFrame:
-    """Attempts whose chain revisits a URL, with the first repeat and its cycle length."""
-    rows = hops.select("request_id", "attempt", "wrapper_url", "hop_no", "url").dropDuplicates(
-        ["request_id", "attempt", "hop_no", "url"]
-    )
-    first_seen = rows.groupBy("request_id", "attempt", "url").agg(F.min("hop_no").alias("_first"))
-    repeats = rows.join(first_seen, ["request_id", "attempt", "url"]).filter(F.col("hop_no") > F.col("_first"))
-    earliest = repeats.groupBy("request_id", "attempt").agg(
-        F.min_by(F.struct("url", (F.col("hop_no") - F.col("_first")).alias("cycle")), "hop_no").alias("_r"),
+    """Attempts whose chain revisits a URL, with the first repeat and its cycle length.
+
+    One pass over the log: an attempt follows a few dozen redirects at most,
+    so its hops fit in an array in which each looks up its URL's first visit.
+    """
+    chains = hops.groupBy("request_id", "attempt").agg(
         F.first("wrapper_url").alias("wrapper_url"),
+        F.array_sort(F.collect_set(F.struct("hop_no", "url"))).alias("_chain"),
     )
-    counts = rows.groupBy("request_id", "attempt").agg(F.count_distinct("hop_no").alias("hops"))
-    return earliest.join(counts, ["request_id", "attempt"]).select(
+    first_visit = lambda hop: F.get(F.filter("_chain", lambda x: x["url"] == hop["url"]), 0)["hop_no"]
+    visits = F.transform("_chain", lambda x: F.struct(x["url"].alias("url"), (x["hop_no"] - first_visit(x)).alias("cycle")))
+    repeat = F.get(F.filter(visits, lambda x: x["cycle"] > 0), 0)
+    return chains.withColumn("_r", repeat).filter("_r is not null").select(
         "request_id", "attempt", "wrapper_url", F.col("_r.url").alias("first_repeat"),
-        F.col("_r.cycle").cast("int").alias("cycle_len"), "hops",
+        F.col("_r.cycle").cast("int").alias("cycle_len"),
+        F.size(F.array_distinct(F.col("_chain.hop_no"))).cast("long").alias("hops"),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsfold.functions.columns import http_scheme, is_consent, url_host, usable
 from newsfold.functions.columns import story_id as story_id_of
 from newsfold.operators.common import top_k
-from newsfold.operators.pages import latest_of_kind
+from newsfold.operators.pages import latest_pages
 
 # ---------------------------------------------------------------------------
 # Collection status
@@ -250,7 +250,7 @@ def group_title_frequencies(groups: DataFrame) -> DataFrame:
 
 
 def story_page_coverage_latest(attached: DataFrame, captures: DataFrame) -> DataFrame:
-    pages = latest_of_kind(captures, "story").select("capture_id", "fetched_at")
+    pages = latest_pages(captures, "story").select("capture_id", "fetched_at")
     rows = attached.join(pages, "capture_id")
     latest = rows.groupBy("edition", "story_url").agg(
         F.max_by("capture_id", F.struct("run_date", "fetched_at", "capture_id")).alias("capture_id")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from newsfold.functions.columns import story_id as story_id_of
 from newsfold.functions.columns import utc_date
-from newsfold.operators.common import broadcast_if_small, dense_pos
-from newsfold.operators.pages import extract_links, extract_sections, latest_of_kind
+from newsfold.operators.common import dense_pos
+from newsfold.operators.pages import extract_links, extract_sections, latest_pages, of_pages, usable_pages
 from newsfold.sources.archive import _object, archive_files
 
 TOPIC_PREFIX = "https://news.example/topics/"
@@ -27,19 +27,20 @@ def validate_section_urls(sections: DataFrame, prefix: str = TOPIC_PREFIX, stric
 
 
 def section_pages(captures: DataFrame, sections: DataFrame) -> DataFrame:
-    """(edition, run_date, section, capture_id, final_url, html): each section's latest usable page."""
-    pages = latest_of_kind(captures, "section").select("edition", "run_date", "url", "capture_id", "final_url", "html")
+    """(edition, run_date, section, capture_id): each section's latest usable page."""
+    pages = latest_pages(captures, "section").select("edition", "run_date", "url", "capture_id")
     targets = sections.select("edition", "run_date", "section", F.col("section_url").alias("url"))
-    return pages.join(targets, ["edition", "run_date", "url"])
+    return pages.join(targets, ["edition", "run_date", "url"]).drop("url")
 
 
 def section_page_links(captures: DataFrame, sections: DataFrame) -> DataFrame:
     """Anchors of each section's latest usable page (page URL = section URL).
 
-    Sections are few per day; joining them to the section pages before
-    parsing means only pages that some section points to are parsed.
+    Pages are parsed where they are read; only their links meet the sections.
     """
-    return extract_links(section_pages(captures, sections), ["edition", "run_date", "section", "capture_id"])
+    pages = section_pages(captures, sections)
+    links = of_pages(extract_links(usable_pages(captures, "section")), pages, "link_pos")
+    return links.join(pages, "capture_id")
 
 
 def filter_story_links(links: DataFrame, prefix: str = STORY_PREFIX) -> DataFrame:
@@ -82,12 +83,12 @@ def story_index_build(captures: DataFrame, tab_targets: DataFrame, topic_prefix:
     # with no anchors emits no link rows, so its presence comes from the
     # page keys.
     sections = extract_sections(captures, tab_targets)
-    pages = latest_of_kind(captures, "section")
+    pages = latest_pages(captures, "section")
     page_keys = pages.select("edition", "run_date", F.col("url").alias("section_url"), F.col("capture_id").alias("_page"))
     with_page = sections.join(page_keys, ["edition", "run_date", "section_url"], "left").drop_duplicates(
         ["edition", "run_date", "section"]
     )
-    links = extract_links(pages, ["capture_id"])
+    links = extract_links(usable_pages(captures, "section"))
     hrefs = links.filter(F.col("href").isNotNull() & (F.col("href") != "") & F.col("href").startswith(story_prefix))
     firsts = hrefs.groupBy("capture_id", F.col("href").alias("story_url")).agg(F.min("link_pos").alias("_first"))
     stories = firsts.select(
@@ -116,7 +117,7 @@ def story_index_build(captures: DataFrame, tab_targets: DataFrame, topic_prefix:
 
 def apply_exclusions(index: DataFrame, excluded_stories: DataFrame) -> DataFrame:
     """Flag listed stories whose exact URL is on the exclusion list; all rows stay."""
-    excluded = broadcast_if_small(excluded_stories.select(F.col("url").alias("story_url")).distinct())
+    excluded = excluded_stories.select(F.col("url").alias("story_url")).distinct()
     flagged = index.filter(F.col("story_url").isNotNull()).join(
         excluded.withColumn("excluded", F.lit(True)), "story_url", "left"
     )
