@@ -23,6 +23,8 @@ from newsfold.llm.words import SPACES, hash_words, mix, slices, text_bytes
 BUCKETS = 1 << 16
 #: Labelled documents that the models and the cut are fitted on, at most.
 LABELLED = 200_000
+#: Parts of the labelled documents. Each is judged by a model of the others, as documents without a label are.
+FOLDS = 5
 
 _U = np.uint64
 
@@ -55,49 +57,63 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-gram counts of a partition, of all its texts and of the target ones."""
-    counts = np.zeros((2, BUCKETS), np.int64)
+    """N-gram counts of a partition, of the target texts in each fold and of all texts, by place in a table of FOLDS + 1 rows."""
+    counts = np.zeros((FOLDS + 1, BUCKETS), np.int64)
     for batch in slices(batches, "text"):
         gram, text = _grams(batch.column("text"))
-        target = batch.column("target").to_numpy(zero_copy_only=False).astype(bool)
-        counts[0] += np.bincount(gram, minlength=BUCKETS)
-        counts[1] += np.bincount(gram[target[text]], minlength=BUCKETS)
-    seen = np.flatnonzero(counts[0])
-    yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(counts[0][seen]), pa.array(counts[1][seen])], ["gram", "all_texts", "target_texts"])
+        counts[FOLDS] += np.bincount(gram, minlength=BUCKETS)
+        fold = np.where(batch.column("target").to_numpy(zero_copy_only=False), batch.column("fold").to_numpy(), FOLDS)[text]
+        wanted = fold < FOLDS
+        np.add.at(counts, (fold[wanted], gram[wanted]), 1)
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(counts.ravel()[seen])], ["place", "n"])
 
 
-def _score(batches: Iterator[pa.RecordBatch], ratio) -> Iterator[pa.RecordBatch]:
-    """Rows with the log weight of their text, per n-gram, in place of the text."""
+def _score(batches: Iterator[pa.RecordBatch], ratios) -> Iterator[pa.RecordBatch]:
+    """Rows with the log weights of their text in place of the text."""
     for batch in slices(batches, "text"):
         gram, text = _grams(batch.column("text"))
-        total = np.bincount(text, ratio.value[gram], minlength=batch.num_rows)
+        total = np.bincount(text, ratios.value[FOLDS][gram], minlength=batch.num_rows)
+        unseen = np.bincount(text, ratios.value[batch.column("fold").to_numpy()[text], gram], minlength=batch.num_rows)
         size = np.bincount(text, minlength=batch.num_rows)
-        rest = [c for c in batch.schema.names if c != "text"]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), pa.array(total), pa.array(size.astype(np.int64))], [*rest, "log_weight", "n_grams"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("text_hash"), pa.array(total), pa.array(unseen), pa.array(size.astype(np.int64))],
+            ["doc_id", "text_hash", "log_weight", "unseen_weight", "n_grams"],
+        )
 
 
-def importance_weights(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, log_weight, n_grams`` for each row of ``docs(doc_id, text, ...)``.
+def importance_weights(docs: DataFrame, graded: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, log_weight, unseen_weight, n_grams`` for each row of ``docs(doc_id, text, ...)``.
 
-    ``target(doc_id)`` lists at most LABELLED documents that are like what is wanted. The
-    models are counted over all rows; only the counts of the ``BUCKETS``
-    n-grams reach the driver. Empty and null texts weigh 0.
+    ``graded(doc_id, quality)`` grades at most LABELLED documents, each once; those
+    graded 1 are like what is wanted. The models are counted over all rows;
+    only the counts of the ``BUCKETS`` n-grams reach the driver. A graded
+    document's ``unseen_weight`` is by the target texts of the other folds,
+    so its own n-grams do not raise it; it is NaN if they have none. For other
+    documents it is the ``log_weight``. Empty and null texts weigh 0.
     """
     spark = docs.sparkSession
-    marks = target.select(F.col("doc_id").alias("_id")).distinct().withColumn("_target", F.lit(True))
-    texts = docs.select("doc_id", "text")
+    marks = graded.select(F.col("doc_id").alias("_id"), (F.col("quality") == 1).alias("_target"))
+    # Equal texts share a fold, whatever their ids.
+    fold = F.when(F.col("_id").isNotNull(), F.pmod(F.xxhash64("text"), F.lit(FOLDS))).otherwise(FOLDS).cast("int")
     # Bounded: the graded documents are at most LABELLED.
-    marked = texts.join(F.broadcast(marks), F.col("doc_id") == F.col("_id"), "left").select("text", F.coalesce("_target", F.lit(False)).alias("target"))
-    grams = marked.mapInArrow(_count, "gram int, all_texts bigint, target_texts bigint").groupBy("gram").agg(F.sum("all_texts").alias("n"), F.sum("target_texts").alias("t")).toArrow()
-    counts = np.zeros((2, BUCKETS))
-    counts[0][grams["gram"].to_numpy()], counts[1][grams["gram"].to_numpy()] = grams["n"].to_numpy(), grams["t"].to_numpy()
+    marked = docs.select("doc_id", "text").join(F.broadcast(marks), F.col("doc_id") == F.col("_id"), "left").withColumn("fold", fold)
+    targets = marked.select("text", "fold", F.coalesce("_target", F.lit(False)).alias("target"))
+    grams = targets.mapInArrow(_count, "place int, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((FOLDS + 1) * BUCKETS)
+    counts[grams["place"].to_numpy()] = grams["n"].to_numpy()
+    counts = counts.reshape(FOLDS + 1, BUCKETS)
+    whole = counts[:FOLDS].sum(axis=0)
+    wanted = np.vstack([whole - counts[:FOLDS], whole])
     # Smoothed towards the model of all texts, so that n-grams the target lacks by chance weigh little.
-    shared = (counts[0] + 0.5) / (counts[0] + 0.5).sum()
-    model = (counts[1] + 10 * shared * BUCKETS / 100) / (counts[1].sum() + 10 * BUCKETS / 100)
-    ratio = spark.sparkContext.broadcast(np.log(model / shared))
-    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    shared = (counts[FOLDS] + 0.5) / (counts[FOLDS] + 0.5).sum()
+    models = (wanted + 10 * shared * BUCKETS / 100) / (wanted.sum(axis=1, keepdims=True) + 10 * BUCKETS / 100)
+    ratios = np.log(models / shared)
+    ratios[:FOLDS][wanted[:FOLDS].sum(axis=1) == 0] = np.nan
+    hashed = marked.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", "fold")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return hashed.mapInArrow(partial(_score, ratio=ratio), f"doc_id {id_type}, text_hash bigint, log_weight double, n_grams bigint")
+    kinds = f"doc_id {id_type}, text_hash bigint, log_weight double, unseen_weight double, n_grams bigint"
+    return hashed.mapInArrow(partial(_score, ratios=spark.sparkContext.broadcast(ratios)), kinds)
 
 
 def _largest(scores: DataFrame, k: int) -> DataFrame:
@@ -126,18 +142,21 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     ``labels(doc_id, quality)`` grades some documents 1 or 0. Those graded 1
     are the target. The sample's size k is the number of documents whose
     weight per n-gram lies above the value that best parts the two grades,
-    where a good document lost counts ten times a bad one kept. The k largest
+    where a good document lost counts ten times a bad one kept. For this, graded
+    documents weigh what they would without a grade. The k largest
     of weight plus Gumbel noise are taken. Returns ``doc_id, text_hash,
-    log_weight, n_grams, score, kept``. Without usable labels, all are kept;
+    log_weight, n_grams, score, kept``. Without usable labels (both grades,
+    and good texts in two folds), all are kept;
     texts without words are not. A ``doc_id`` graded twice counts as 0 if any
     grade is. Other columns are not read.
     """
     graded = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     graded = stage(graded.orderBy(F.xxhash64("doc_id")).limit(LABELLED), "labels")
-    weights = stage(importance_weights(docs, graded.filter("quality = 1")), "weights")
+    weights = stage(importance_weights(docs, graded), "weights")
     weights = weights.withColumn("per_gram", F.col("log_weight") / F.greatest("n_grams", F.lit(1)))
-    seen = weights.filter("n_grams > 0").join(F.broadcast(graded), "doc_id").select("per_gram", "quality").toArrow()
-    value, good = seen["per_gram"].to_numpy(), seen["quality"].to_numpy() == 1
+    judged = weights.filter("n_grams > 0 and not isnan(unseen_weight)").join(F.broadcast(graded), "doc_id")
+    judged = judged.select((F.col("unseen_weight") / F.col("n_grams")).alias("value"), "quality").toArrow()
+    value, good = judged["value"].to_numpy(), judged["quality"].to_numpy() == 1
     cut = float("-inf")
     if good.any() and not good.all():
         order = np.argsort(value)
@@ -150,7 +169,7 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     gumbel = -F.log(-F.log(uniform))
     # The noise is scaled as the weights are: by the length of the text.
     score = F.col("per_gram") + gumbel / F.greatest("n_grams", F.lit(1))
-    scored = stage(weights.withColumn("score", score).drop("per_gram"), "scores")
+    scored = stage(weights.withColumn("score", score).drop("per_gram", "unseen_weight"), "scores")
     able = scored.filter("n_grams > 0")
     k = able.filter(F.col("log_weight") / F.col("n_grams") >= cut).count()
     last = _largest(able, k).agg(F.min("score")).first()[0]
