@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsfold.llm.components import connected_components
@@ -29,8 +29,9 @@ from newsfold.llm.words import hash_words, mix, shingle_sets, shingles, slices
 ROWS = 4
 #: Chance that a pair just at the threshold shares no band.
 MISS = 1e-5
-#: Members of a bucket that one task compares at a time.
+#: Members of a bucket's block, and shingles in all their sets, about. A task compares two blocks at a time.
 BLOCK = 4096
+BLOCK_SHINGLES = 1 << 22
 
 _U = np.uint64
 
@@ -116,17 +117,18 @@ def _verify(pairs: DataFrame, members: DataFrame, docs: DataFrame, size: int, pe
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        sets = [x.tobytes() for x in shingle_sets(batch.column("text"), size)]
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sets, pa.binary())], ["row", "shingles"])
+        sets = shingle_sets(batch.column("text"), size)
+        sizes = pa.array([len(x) for x in sets], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column("row"), sizes, pa.array([x.tobytes() for x in sets], pa.binary())], ["row", "n_shingles", "shingles"])
 
 
 def _across(block: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links that join the groups in a bucket's block, checked on full sets.
+    """Links that join the groups in two blocks of a bucket, checked on full sets.
 
-    Groups are united as links are found, so a block gives fewer links than
-    it has groups, however many of its pairs are similar.
+    Groups are united as links are found, so two blocks give fewer links than
+    they have groups, however many of their pairs are similar.
     """
-    own, strays, found = block[block["own"]], block[block["stray"]], []
+    own, strays, found = block[block["home"] == block["high"]], block[block["home"] == block["low"]], []
     if len(own):
         sets = [np.frombuffer(x, _U) for x in own["shingles"]]
         known, codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -151,27 +153,36 @@ def _across(block: pd.DataFrame, percent: int) -> pd.DataFrame:
 def _links_across(shared: DataFrame, members: DataFrame, docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between the groups that meet in a bucket.
 
-    Members outside the group of the bucket's first row meet all members,
-    in blocks of at most about BLOCK of them.
+    Members outside the group of the bucket's first row, the strays, meet all
+    members. Strays and others are dealt into blocks, strays first, and each
+    block of strays meets itself and every later block in a task of its own.
     """
     placed = _labelled(shared.withColumn("set_row", F.col("row")), groups)
     main = F.max(F.when(F.col("row") == F.col("first"), F.col("root"))).alias("main")
-    split = placed.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"), main)
-    split = split.filter("low <> high").select("band", "key", "main")
-    met = stage(placed.join(split, ["band", "key"]), "split-buckets")
+    split = placed.groupBy("band", "key").agg(F.min("root").alias("least"), F.max("root").alias("most"), main)
+    split = split.filter("least <> most").select("band", "key", "main")
+    met = placed.join(split, ["band", "key"]).select("band", "key", "row", "root", (F.col("root") != F.col("main")).alias("stray"))
+    met = stage(met, "split-buckets")
     wanted = stage(members.join(met.select("row").distinct(), "row", "left_semi").select("row", "doc_id", "text_hash"), "split-rows")
-    sets = stage(texts_of(docs, wanted).mapInArrow(partial(_sets, size=words), "row bigint, shingles binary"), "split-sets")
+    kinds = "row bigint, n_shingles bigint, shingles binary"
+    sets = stage(texts_of(docs, wanted).mapInArrow(partial(_sets, size=words), kinds), "split-sets")
 
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    home = F.pmod(F.xxhash64("row"), blocks).cast("int")
+    def blocks(side: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(side) / BLOCK, F.sum(F.when(side, F.col("n_shingles"))) / BLOCK_SHINGLES)).cast("int")
+
+    dealt = met.join(sets.select("row", "n_shingles"), "row").groupBy("band", "key")
+    dealt = dealt.agg(blocks(F.col("stray")).alias("stray_blocks"), blocks(~F.col("stray")).alias("other_blocks"))
+    place = lambda n: F.pmod(F.xxhash64("row"), F.col(n)).cast("int")
+    home = F.when(F.col("stray"), place("stray_blocks")).otherwise(F.col("stray_blocks") + place("other_blocks"))
+    partners = F.col("stray_blocks") + F.when(F.col("stray"), F.col("other_blocks")).otherwise(0)
     spread = (
-        met.withColumns({"stray": F.col("root") != F.col("main"), "home": home})
-        .withColumn("block", F.explode(F.when(F.col("stray"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array("home"))))
-        .withColumn("own", F.col("block") == F.col("home"))
-        .join(sets, "row")
-        .select("band", "key", "block", "row", "root", "stray", "own", "shingles")
+        met.join(dealt, ["band", "key"])
+        .select("band", "key", "row", "root", home.alias("home"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
+        .withColumns({"low": F.least("home", "partner"), "high": F.greatest("home", "partner")})
+        .join(sets.select("row", "shingles"), "row")
+        .select("band", "key", "low", "high", "home", "row", "root", "shingles")
     )
-    return spread.groupBy("band", "key", "block").applyInPandas(lambda x: _across(x, percent), "a bigint, b bigint").distinct()
+    return spread.groupBy("band", "key", "low", "high").applyInPandas(lambda x: _across(x, percent), "a bigint, b bigint").distinct()
 
 
 def _labelled(members: DataFrame, groups: DataFrame) -> DataFrame:
