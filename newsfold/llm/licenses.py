@@ -19,6 +19,9 @@ BANDS = 2
 #: Shingles of a window.
 WINDOW = 3
 
+#: Words that tell licenses of one family apart, besides numbers.
+TELLING = ("affero", "lesser", "library", "nc", "nd", "noncommercial", "noderivatives", "sa", "sharealike")
+
 #: Public license notices as they stand in texts, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at", "distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."],
@@ -42,6 +45,13 @@ def _with_shingles(rows: DataFrame) -> DataFrame:
     return words.withColumn("shingles", F.transform(starts, run)).drop("words")
 
 
+def _telling_runs(templates: DataFrame) -> DataFrame:
+    """``templates`` with ``telling``: for each number or word of TELLING, the hashes of the runs that hold it."""
+    places = F.filter(F.sequence(F.lit(0), F.size("all") - 1), lambda i: F.get("all", i).rlike("^[0-9]+$") | F.get("all", i).isin(*TELLING))
+    runs = lambda i: F.slice("shingles", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2)) + 1)
+    return templates.withColumn("telling", F.transform(places, runs)).drop("all")
+
+
 def _band_keys(band: int) -> Column:
     """The smallest shingle hash of every window, in the order of a band."""
     mask = F.lit(band * 0x5DEECE66D2B79F3B % 2**63)
@@ -55,7 +65,10 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     Returns a row for each row of ``docs`` and notice found in it: ``doc_id,
     license, notice, containment, first_word``. A notice is found where at
     least ``percent`` % of its shingles lie within a stretch of text of about
-    its length; ``notice`` is its place in the license's list, and
+    its length, and the numbers and words of TELLING in it stand there too.
+    Where notices of several licenses are found in one stretch, those stay
+    that have the most shingles there after taking off the missing ones, and
+    all of them if a text does not tell them apart. ``notice`` is its place in the license's list, and
     ``first_word`` the place where the best such stretch starts to agree, the first of equals.
     ``notices`` maps licenses to texts of five words or more, and travels with
     the plan. Rows with null or empty texts have no result; repeated rows give
@@ -63,10 +76,11 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     """
     spark = docs.sparkSession
     listed = [(name, i, text) for name, texts in (notices or NOTICES).items() for i, text in enumerate(texts)]
-    templates = _with_shingles(spark.createDataFrame(listed, "license string, notice int, text string"))
+    templates = spark.createDataFrame(listed, "license string, notice int, text string")
+    templates = _telling_runs(_with_shingles(templates.withColumn("all", words_of(F.col("text")))))
     bands = range(BANDS)
     keyed = templates.withColumns({f"keys{b}": _band_keys(b) for b in bands}).withColumn("complete", F.greatest(F.lit(1), F.size("shingles") - WINDOW + 1))
-    windows = [keyed.select("license", "notice", "shingles", F.posexplode(F.slice(f"keys{b}", F.lit(1), F.col("complete"))).alias("offset", "key")) for b in bands]
+    windows = [keyed.select("license", "notice", "shingles", "telling", F.posexplode(F.slice(f"keys{b}", F.lit(1), F.col("complete"))).alias("offset", "key")) for b in bands]
     known = [F.array(*[F.lit(r.key) for r in w.select("key").distinct().collect()]) for w in windows]
 
     # Numbering the rows in this step also keeps the filter below from being moved, and its arrays from being built anew for each word.
@@ -87,8 +101,15 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
         stretch = F.slice("shingles", start + 1, F.size(wanted) + 2 * spare)
         share = F.size(F.array_intersect(wanted, stretch)) / F.size(F.array_distinct(wanted))
         first = start + F.array_position(stretch, F.get(F.array_intersect(stretch, wanted), F.lit(0))) - 1
-        rows = hits.select("row", "doc_id", "license", "notice", share.alias("containment"), first.alias("first_word"))
+        told = F.forall("telling", lambda runs: F.arrays_overlap(runs, stretch))
+        rows = hits.filter(told).select("row", "doc_id", "license", "notice", F.size(wanted).alias("size"), share.alias("containment"), first.alias("first_word"))
         found = rows if found is None else found.unionByName(rows)
     best = F.max(F.struct("containment", (-F.col("first_word")).alias("place"))).alias("best")
-    found = found.filter(F.col("containment") * 100 >= percent).groupBy("row", "doc_id", "license", "notice").agg(best)
-    return found.select("doc_id", "license", "notice", "best.containment", (-F.col("best.place")).alias("first_word"))
+    found = found.filter(F.col("containment") * 100 >= percent).groupBy("row", "doc_id", "license", "notice", "size").agg(best)
+    first = -F.col("best.place")
+    match = F.struct("license", "notice", "best.containment", first.alias("first_word"), (first + F.col("size")).alias("end"), (F.col("size") * (2 * F.col("best.containment") - 1)).alias("weight"))
+    # As bounded as the notices: each has one place in a row.
+    rows = found.groupBy("row", "doc_id").agg(F.collect_list(match).alias("all"))
+    beats = lambda y, x: (y["license"] != x["license"]) & (y["weight"] > x["weight"]) & (y["first_word"] < x["end"]) & (x["first_word"] < y["end"])
+    left = F.filter("all", lambda x: ~F.exists("all", lambda y: beats(y, x)))
+    return rows.select("doc_id", F.explode(left).alias("x")).select("doc_id", "x.license", "x.notice", "x.containment", "x.first_word")
