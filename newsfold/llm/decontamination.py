@@ -1,9 +1,10 @@
 """Benchmark passages in documents, found through a positional index.
 
-The index holds, for the rarest term of every benchmark passage, each position
-at which documents have it, with the words around. Looking up a passage reads
-the list of its rarest term only, shifts it to where the passage would start,
-and intersects it with the passage's other terms at their offsets.
+The index holds, for the rarest terms of every benchmark passage, each position
+at which documents have them, with the words around. Looking up a passage reads
+the list of its rarest term, shifts it to where the passage would start, and
+intersects it with the passage's other terms at their offsets. A match by
+proximity may lack some terms, so one more term than that is looked up.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from newsfold.llm.staging import drop_documents, stage, words_of
 
 #: Words of a passage.
 WINDOW = 10
-#: Share of a passage's different words, in percent, that must lie around its rarest one for a match by proximity.
+#: Share of a passage's different words, in percent, that must lie around one of its rarest for a match by proximity.
 NEAR = 90
 
 
@@ -31,14 +32,20 @@ def passages(items: DataFrame, width: int = WINDOW) -> DataFrame:
 
 
 def _anchored(windows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Passages with the term that is rarest over all documents, and its place."""
+    """Passages with each of the terms to look up, its place, and its ``rank`` from the rarest over all documents.
+
+    Of the terms looked up, a match by proximity lacks all but one at most.
+    """
     terms = stage(windows.select(F.explode("words").alias("term")).distinct(), "benchmark-terms")
     # The outer form: the other one splits every text twice, to leave out those without words.
     tokens = docs.select(F.explode_outer(words_of(F.col("text"))).alias("term"))
     frequency = tokens.join(terms, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    each = windows.select("item_id", "words", "size", F.posexplode("words").alias("offset", "term")).join(frequency, "term", "left")
-    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term")).alias("rarest")
-    return each.groupBy("item_id", "words", "size").agg(rarest).select("item_id", "words", "size", "rarest.offset", "rarest.term", "rarest.n")
+    each = windows.select("item_id", "words", "size", F.explode(F.array_distinct("words")).alias("term")).join(frequency, "term", "left")
+    offset = (F.array_position("words", F.col("term")) - 1).cast("int").alias("offset")
+    terms = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), offset, "term"))).alias("terms")
+    few = F.slice("terms", F.lit(1), F.floor(F.size("terms") * (100 - NEAR) / 100).cast("int") + 1)
+    ranked = each.groupBy("item_id", "words", "size").agg(terms).select("item_id", "words", "size", F.posexplode(few).alias("rank", "x"))
+    return ranked.select("item_id", "words", "size", "rank", "x.offset", "x.term", "x.n")
 
 
 def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> tuple[DataFrame, DataFrame]:
@@ -46,11 +53,11 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> tup
 
     The first result has a row for each row of ``docs(doc_id, text, ...)``:
     ``row, doc_id, text_hash, n_words``. The second has ``row, item_id,
-    start, size, exact``: exact occurrences of a passage, and places where
+    passage, start, size, exact``, ``passage`` being a hash of its words: exact occurrences of a passage, and places where
     most of its words lie close together in any order.
     """
     windows = stage(_anchored(passages(items, width), docs), "passages")
-    # A passage with a term that no document has occurs nowhere.
+    # Terms that no document has lead nowhere.
     windows = windows.filter("n > 0").drop("n")
     terms = stage(windows.select("term").distinct().withColumn("listed", F.lit(True)), "rarest-terms")
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("all"))
@@ -67,15 +74,15 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> tup
     there = F.slice("around", F.greatest(start - F.col("first"), F.lit(0)) + 1, F.col("size"))
     exact = (start >= F.col("first")) & (there == F.col("words"))
     close = 100 * F.size(F.array_intersect("words", "around")) >= NEAR * F.size(F.array_distinct("words"))
-    matches = found.select("row", "item_id", start.alias("start"), "size", exact.alias("exact"), close.alias("close"))
-    return index.filter("head").select("row", "doc_id", "text_hash", "n_words"), matches.filter("exact or close").drop("close")
+    matches = found.select("row", "item_id", F.xxhash64("words").alias("passage"), "rank", start.alias("start"), "size", exact.alias("exact"), close.alias("close"))
+    return index.filter("head").select("row", "doc_id", "text_hash", "n_words"), matches.filter("if(exact, rank = 0, close)").drop("rank", "close")
 
 
 def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> DataFrame:
     """What of each row of ``docs(doc_id, text, ...)`` occurs in ``items(item_id, text, ...)``.
 
     Returns ``doc_id, text_hash, n_words, n_hit, n_near, item_ids``: words,
-    words inside an exact passage of ``width`` words of an item, passages
+    words inside an exact passage of ``width`` words of an item, different passages
     whose words are close together without being exact, and the ids of the
     items with exact passages as sorted strings. Null texts have no words,
     items without an id count as hits only, and repeated rows keep their
@@ -89,7 +96,7 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> Dat
     new = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))))
     hit = spans.select("row", new.alias("new")).groupBy("row").agg(F.sum("new").alias("n_hit"))
     names = exact.groupBy("row").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
-    near = matches.filter("not exact").groupBy("row").agg(F.count(F.lit(1)).alias("n_near"))
+    near = matches.filter("not exact").groupBy("row").agg(F.count_distinct(F.struct("item_id", "passage")).alias("n_near"))
     found = hit.join(names, "row", "full").join(near, "row", "full")
     return rows.join(found, "row", "left").select(
         "doc_id",
