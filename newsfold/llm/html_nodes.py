@@ -17,9 +17,10 @@ ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)"
 SPACE = re.compile(r"[ \t\n\r\f\v\xa0]+")
 
 #: Elements whose content is not text of the page.
-SILENT = frozenset("script style noscript template svg iframe object select textarea title math video audio canvas".split())
+SILENT = frozenset("script style noscript template svg iframe object select textarea title annotation annotation-xml video audio canvas".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+FORMULA = frozenset("math menclose mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
+INLINE = FORMULA | frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: An opening tag ends an open element of these names, unless one of BOUNDS lies between.
 ENDS = {x: ("li",) for x in ("li",)} | {x: ("dt", "dd") for x in ("dt", "dd")} | {x: ("td", "th") for x in ("td", "th")} | {"tr": ("tr",), "option": ("option",)}
 BOUNDS = frozenset("table ul ol dl td th body html article section div".split())
@@ -94,6 +95,8 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             elif tag not in INLINE:
                 flush()
             continue
+        if attributes.endswith("/") and (tag == "svg" or tag in FORMULA):
+            continue  # only in drawings and formulas does the slash close an element
         if tag in SILENT:
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
