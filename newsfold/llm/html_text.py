@@ -51,6 +51,10 @@ def features(nodes: list[Node]) -> np.ndarray:
     for i in range(n - 1, 0, -1):
         below[nodes[i].parent] += below[i]
     whole = max(below[0, 0], 1)
+    place = [0] * n
+    for x in nodes:
+        for i, child in enumerate(x.children):
+            place[child] = i
     rows = np.zeros((n, 12 + len(TAGS) + 2 * len(HINTS)))
     for i, x in enumerate(nodes):
         hints = _hints(x.names)
@@ -59,7 +63,7 @@ def features(nodes: list[Node]) -> np.ndarray:
         beside = below[x.parent, 0] if i else chars
         rows[i, :12] = (
             x.chars, chars, chars / whole, linked / (chars + 1), chars / tags, x.depth, len(x.children),
-            len(around), chars / (beside + 1), beside / len(around), around.index(i) / len(around) if len(around) < 50 else 0.5, x.linked / (x.chars + 1),
+            len(around), chars / (beside + 1), beside / len(around), place[i] / len(around), x.linked / (x.chars + 1),
         )
         if x.tag in TAGS:
             rows[i, 12 + TAGS.index(x.tag)] = 1
