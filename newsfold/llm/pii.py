@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import ahocorasick
 import pyarrow as pa
@@ -19,6 +20,9 @@ from newsfold.llm.words import slices
 
 #: Kinds in the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone", "login", "iban")
+#: Words before account numbers, in either case, and how many characters after them a number may start.
+ACCOUNT = ("iban", "account", "acct", "konto")
+REACH = 60
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DIGITS = "0123456789"
 
@@ -28,7 +32,8 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN = re.compile(r"://([^\s/:@?#]+:[^\s/@?#]+)@")
-IBAN = re.compile(r"[\x20:]*([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"[A-Z]{2}[0-9]{2}")
+IBAN = re.compile(r"([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
 
 
 def _email(text: str, at: int, after: int) -> tuple[int, int] | None:
@@ -62,10 +67,20 @@ def _is_iban(text: str) -> bool:
     return 15 <= len(plain) <= 34 and int("".join(str(int(x, 36)) for x in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _ibans(text: str, at: int, after: int) -> Iterator[tuple[int, int]]:
+    """Account numbers that start within REACH of a cue's end, not before ``after``."""
+    for start in IBAN_START.finditer(text, at, at + REACH):
+        begins = start.start() == at or not text[start.start() - 1].isalnum()
+        if begins and start.start() >= after and (m := IBAN.match(text, start.start())) and _is_iban(m[1]):
+            yield m.span(1)
+            after = m.end(1)
+
+
 def automaton() -> ahocorasick.Automaton:
     """Anchors and the parser each of them calls for."""
     found = ahocorasick.Automaton()
-    for cue, parser in {"@": "email", "+": "phone", "://": "login", "IBAN": "iban", **dict.fromkeys(DIGITS, "number")}.items():
+    cues = ["".join(x) for word in ACCOUNT for x in product(*zip(word, word.upper()))]
+    for cue, parser in {"@": "email", "+": "phone", "://": "login", **dict.fromkeys(cues, "iban"), **dict.fromkeys(DIGITS, "number")}.items():
         found.add_word(cue, parser)
     found.make_automaton()
     return found
@@ -74,7 +89,7 @@ def automaton() -> ahocorasick.Automaton:
 def personal_data(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of all personal data in a text, by kind, then start."""
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
-    email_end = number_end = 0
+    email_end = number_end = iban_end = 0
     for last, parser in anchors.iter(text):
         if parser == "number":
             if last < number_end:
@@ -93,8 +108,10 @@ def personal_data(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str,
         elif parser == "login":
             if m := LOGIN.match(text, last - 2):
                 found["login"].append(m.span(1))
-        elif (m := IBAN.match(text, last + 1)) and _is_iban(m[1]):
-            found["iban"].append(m.span(1))
+        else:
+            for span in _ibans(text, last + 1, iban_end):
+                found["iban"].append(span)
+                iban_end = span[1]
     return [(kind, *span) for kind, spans in found.items() for span in spans]
 
 
