@@ -15,3 +15,23 @@ def test_versions_and_variants_are_told_apart(spark):
     cc = "It is licensed under a Creative Commons"
     texts = [f"{gpl} 2.", f"{gpl} 3.", f"{gpl} 9.", f"{gpl} 2. Parts: {gpl} 3.", f"{cc} Attribution 4.0 International License", f"{cc} Attribution-NonCommercial 4.0 International License"]
     assert _licenses(spark, texts) == [["GPL-2.0"], ["GPL-3.0"], [], ["GPL-2.0", "GPL-3.0"], ["CC-BY-4.0"], ["CC-BY-NC-4.0"]]
+
+
+def test_headers_texts_and_identifier_lines(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+    1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+    third = " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    expected = {
+        gnu.format("General Public License", 3): ["GPL-3.0"],
+        gnu.format("General Public License", 2): ["GPL-2.0"],
+        gnu.format("Lesser General Public License", "2.1"): ["LGPL-2.1"],
+        gnu.format("Affero General Public License", 3): ["AGPL-3.0"],
+        bsd: ["BSD-2-Clause"],
+        bsd + third: ["BSD-3-Clause"],
+        "// SPDX-License-Identifier: (EPL-2.0 OR GPL-2.0-only WITH Classpath-exception-2.0)\nint x;": ["EPL-2.0", "GPL-2.0-only"],
+        "# SPDX-License-Identifier: Zlib": ["Zlib"],
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, in any form.": ["Unlicense"],
+    }
+    assert _licenses(spark, list(expected)) == list(expected.values())
