@@ -9,10 +9,7 @@ that carry the capture's key columns along, so no join back is needed.
 
 from __future__ import annotations
 
-import sys
-
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,10 +26,6 @@ from newsfold.functions.columns import (
 
 PAGE_KEY = ["edition", "run_date", "kind", "url"]
 
-# The parsing stages ship this package's code to the Python workers with
-# the task, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules["newsfold"])
-
 
 def flag_blocked_pages(captures: DataFrame) -> DataFrame:
     """Consent wall, search challenge and failed fetch flags per capture (detection only)."""
