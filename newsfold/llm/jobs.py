@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsfold.llm import decontamination, exact_dedup, html_text, licenses, mixing, near_dedup, pii, quality, secret_scan, token_counts
+from newsfold.llm import decontamination, exact_dedup, html_text, infilling, licenses, mixing, near_dedup, outliers, periodic_runs, pii, quality, secret_scan, token_counts
 from newsfold.llm.staging import stage
 
 
@@ -92,3 +92,32 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses, cards, phones and other personal data in every document."""
     return _span_report(pii.find_personal_data(_table(spark, tables_dir, "documents")), ["email", "ip", "card", "phone"], by_start=False)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document, and whether it is fit to keep and usual for its language and source."""
+    return outliers.judge_documents(_table(spark, tables_dir, "documents"))
+
+
+def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form and digest of every document's fill-in-middle text, and of the text rebuilt from it."""
+    found = infilling.fill_in_middle(_table(spark, tables_dir, "documents"))
+    output, form = F.col("output"), F.col("form")
+    part = infilling.parts(output, form)
+    return found.select(
+        "doc_id", "n", "form", F.char_length(part["prefix"]).cast("long").alias("prefix_chars"), F.char_length(part["middle"]).cast("long").alias("middle_chars"),
+        F.sha2(output, 256).alias("output_sha256"), F.sha2(infilling.restored(output, form), 256).alias("restored_sha256"),
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Number and digest of each document's periodic runs, the run with most periods, and a digest of the collapsed text."""
+    more = lambda a, b: a["length"] * b["period"] - b["length"] * a["period"]
+    order = lambda a, b: F.when(more(a, b) != 0, -F.signum(more(a, b))).otherwise(F.signum(a["start"] - b["start"])).cast("int")
+    # Sorting keeps the order of equals, which is by start, then period.
+    most = F.get(F.array_sort("runs", order), F.lit(0))
+    lines = F.array_join(F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n"))), "")
+    return periodic_runs.periodic_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), most["start"].alias("start"), most["length"].alias("length"), most["period"].alias("period"),
+        F.call_function("div", 1000 * most["length"], most["period"]).alias("exponent_milli"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

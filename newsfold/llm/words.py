@@ -15,7 +15,9 @@ SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
-_BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=_U)
+#: Values of bytes in a word's hash: one table that tells capitals apart, and one that does not.
+CASED = np.random.default_rng(7).integers(1, 2**63, 256, dtype=_U)
+_BYTE_VALUES = CASED.copy()
 for _upper in range(65, 91):
     _BYTE_VALUES[_upper] = _BYTE_VALUES[_upper + 32]
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -66,8 +68,8 @@ def _pieces(space: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int]]:
         a = b
 
 
-def hash_words(column: pa.Array, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a text column, A-Z lower-cased, and each text's bounds in them."""
+def hash_words(column: pa.Array, separators: np.ndarray = SPACES, values: np.ndarray = _BYTE_VALUES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a text column, A-Z lower-cased unless ``values`` is CASED, and each text's bounds in them."""
     data, bounds = text_bytes(column)
     if not len(data):
         return np.zeros(0, _U), np.zeros(len(bounds), np.int64)
@@ -84,7 +86,7 @@ def hash_words(column: pa.Array, separators: np.ndarray = SPACES) -> tuple[np.nd
         starts, ends = np.flatnonzero(~gap & (before | new)), np.flatnonzero(~gap & after) + 1
         power, inverse = _powers(b - a)
         total = np.zeros(b - a + 1, _U)
-        np.cumsum(_BYTE_VALUES[data[a:b]] * power[: b - a], out=total[1:])
+        np.cumsum(values[data[a:b]] * power[: b - a], out=total[1:])
         hashes.append(mix((total[ends] - total[starts]) * inverse[starts]))
         starts_all.append(starts + a)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts_all), bounds)
@@ -114,6 +116,27 @@ def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     return [np.unique(hashed[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
+def repeats(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``size`` words that their text has more than once: where each starts, and the words to its nearest copy."""
+    hashed, ends = shingles(words, bounds, size)
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(ends))
+    at = np.arange(len(hashed)) - ends[text] + bounds[text]
+    order = np.argsort(mix(hashed + text.astype(_U) * _U(_BASE)), kind="stable")
+    same = (hashed[order][1:] == hashed[order][:-1]) & (text[order][1:] == text[order][:-1])
+    gap = np.where(same, np.diff(at[order]), np.iinfo(np.int64).max)
+    nearest = np.full(len(hashed), np.iinfo(np.int64).max)
+    nearest[order[1:]] = gap
+    nearest[order[:-1]] = np.minimum(nearest[order[:-1]], gap)
+    found = nearest < np.iinfo(np.int64).max
+    return at[found], nearest[found]
+
+
+def covered(starts: np.ndarray, size: int, total: int) -> np.ndarray:
+    """Which of ``total`` words lie in a run of ``size`` words from one of ``starts``."""
+    steps = np.bincount(starts, minlength=total + size + 1) - np.bincount(starts + size, minlength=total + size + 1)
+    return np.cumsum(steps)[:total] > 0
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 * PIECE) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``most`` bytes of text, or of one row."""
     for batch in batches:
