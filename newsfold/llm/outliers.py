@@ -126,7 +126,8 @@ def usual_statistics(rows: DataFrame) -> DataFrame:
     Steps start from all rows, and from those around the medians, and go on for
     each group while its determinant falls. The smallest one counts.
     """
-    medians = rows.groupBy("part").agg(F.array(*[F.median(f"x{i}") * UNIT for i in range(D)]).alias("center"))
+    # Written, so that Spark knows its size: a small table is sent to the rows, which then stay where they are.
+    medians = stage(rows.groupBy("part").agg(F.array(*[F.median(f"x{i}") * UNIT for i in range(D)]).alias("center")), "medians")
     flat = [0.0] * len(PAIRS)
     round_ = [float(FLOOR[i] ** -2) if i == j else 0.0 for i, j in PAIRS]
     starts = F.explode(F.array(*[F.struct(F.lit(k).alias("start"), F.array(*map(F.lit, x)).alias("precision")) for k, x in enumerate((flat, round_))]))
