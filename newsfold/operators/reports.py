@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from newsfold.functions.columns import http_scheme, is_consent, url_host, usable
 from newsfold.functions.columns import story_id as story_id_of
 from newsfold.operators.common import top_k
-from newsfold.operators.pages import latest_pages
 
 # ---------------------------------------------------------------------------
 # Collection status
@@ -90,7 +89,7 @@ def daily_coverage_summary(snapshot: DataFrame) -> DataFrame:
         F.count_distinct("story_id").alias("story_ids"),
         F.count_distinct(F.when(F.col("group_pos").isNotNull(), F.struct("story_id", "group_pos"))).alias("groups"),
         links.alias("links"),
-        (F.count_if(F.col("status") == "ok") / F.when(links > 0, links)).alias("resolved_share"),
+        (F.count_if((F.col("status") == "ok") & F.col("link_pos").isNotNull()) / F.when(links > 0, links)).alias("resolved_share"),
         F.count_distinct(F.when(F.col("status") == "missing_coverage", F.col("story_id"))).alias("missing"),
     )
 
@@ -249,17 +248,6 @@ def group_title_frequencies(groups: DataFrame) -> DataFrame:
     )
 
 
-def story_page_coverage_latest(attached: DataFrame, captures: DataFrame) -> DataFrame:
-    pages = latest_pages(captures, "story").select("capture_id", "fetched_at")
-    rows = attached.join(pages, "capture_id")
-    latest = rows.groupBy("edition", "story_url").agg(
-        F.max_by("capture_id", F.struct("run_date", "fetched_at", "capture_id")).alias("capture_id")
-    )
-    return rows.join(latest, ["edition", "story_url", "capture_id"], "left_semi").select(
-        "edition", "story_url", "run_date", "group_pos", "group_title", "link_pos", "article_url", "status"
-    )
-
-
 # ---------------------------------------------------------------------------
 # Archive checks
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from newsfold.functions.columns import story_id as story_id_of
 from newsfold.functions.columns import utc_date
+from newsfold.functions.json_text import is_json, opens_with
 from newsfold.operators.common import dense_pos
 from newsfold.operators.pages import extract_links, extract_sections, latest_pages, of_pages, usable_pages
-from newsfold.sources.archive import _object, archive_files
+from newsfold.sources.archive import archive_files
 
 TOPIC_PREFIX = "https://news.example/topics/"
 STORY_PREFIX = "https://news.example/stories/"
@@ -127,9 +128,7 @@ def apply_exclusions(index: DataFrame, excluded_stories: DataFrame) -> DataFrame
 def saved_coverage_keys(archive_docs: DataFrame) -> DataFrame:
     """(edition, story_id, saved_on) of coverage cache files that load as JSON objects."""
     files = archive_files(archive_docs).filter(F.col("file_type") == "coverage")
-    # Read as the one element of an array, a document with text after its object fails to parse.
-    alone = F.try_parse_json(F.concat(F.lit("["), F.col("doc"), F.lit("]"))).isNotNull()
-    return files.filter(_object(F.col("doc")).isNotNull() & alone).select(
+    return files.filter(opens_with(F.col("doc"), "{") & is_json(F.col("doc"))).select(
         "edition", "story_id", utc_date(F.col("modified_at")).alias("run_date")
     ).distinct()
 
