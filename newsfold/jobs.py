@@ -376,7 +376,7 @@ def interstitial_fallback_resolution(spark, tables_dir):
 
 def read_search_requests(spark, tables_dir):
     store = SnapshotStore(spark, store_root(spark, tables_dir, "search"))
-    store.write_quarantine(se.rejected_requests(_t(spark, tables_dir).search_batches))
+    store.write_version("quarantine", se.rejected_requests(_t(spark, tables_dir).search_batches))
     return se.read_search_requests(_t(spark, tables_dir).search_batches)
 
 
@@ -414,19 +414,16 @@ def batch_search(spark, tables_dir):
     """Responses of every valid request; rejected uploads and requests go to the store's quarantine."""
     t = _t(spark, tables_dir)
     store = SnapshotStore(spark, store_root(spark, tables_dir, "search"))
-    store.write_quarantine(se.rejected_requests(t.search_batches))
-    out = se.batch_search(t.search_batches, t.captures)
-    out.write.mode("overwrite").parquet(store.path("responses"))
-    se.response_docs(spark.read.parquet(store.path("responses"))).write.mode("overwrite").parquet(store.path("response_docs"))
-    return spark.read.parquet(store.path("responses")).orderBy("batch_id", "request_pos")
+    store.write_version("quarantine", se.rejected_requests(t.search_batches))
+    out = store.write_version("responses", se.batch_search(t.search_batches, t.captures))
+    store.write_version("response_docs", se.response_docs(out))
+    return out.orderBy("batch_id", "request_pos")
 
 
 def write_search_responses(spark, tables_dir):
     t = _t(spark, tables_dir)
     store = SnapshotStore(spark, store_root(spark, tables_dir, "search"))
-    docs = se.response_docs(se.batch_search(t.search_batches, t.captures))
-    docs.write.mode("overwrite").parquet(store.path("response_docs"))
-    return spark.read.parquet(store.path("response_docs"))
+    return store.write_version("response_docs", se.response_docs(se.batch_search(t.search_batches, t.captures)))
 
 
 # ---------------------------------------------------------------------------
@@ -480,23 +477,24 @@ def archive_import(spark, tables_dir, table_name="newsfold_archive"):
     """Flat rows of every loadable archived snapshot, written as a partitioned table."""
     t = _t(spark, tables_dir)
     store = SnapshotStore(spark, store_root(spark, tables_dir, "archive"))
-    store.write_quarantine(ar.quarantine_archive_docs(t.archive_docs))
+    store.write_version("quarantine", ar.quarantine_archive_docs(t.archive_docs))
     rows = ar.read_snapshots(t.archive_docs)
-    path = store.path("snapshots")
-    rows.hint("rebalance", "edition", "run_date").write.mode("overwrite").partitionBy("edition", "run_date").parquet(path)
+    path = store.path(f"snapshots/{store.new_write_id()}")
+    rows.hint("rebalance", "edition", "run_date").write.partitionBy("edition", "run_date").parquet(path)
     if not spark.catalog.tableExists(table_name):
-        spark.catalog.createTable(table_name, path=path, source="parquet")
-    else:  # it may show another folder's import
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+        spark.sql(f"CREATE TABLE {table_name} ({columns}) USING parquet PARTITIONED BY (edition, run_date) LOCATION '{path}'")
+    else:  # it shows an earlier import
         spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{path}'")
     spark.catalog.recoverPartitions(table_name)
     spark.catalog.refreshTable(table_name)
-    return spark.read.parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def quarantine_archive_docs(spark, tables_dir):
     t = _t(spark, tables_dir)
     store = SnapshotStore(spark, store_root(spark, tables_dir, "archive"))
-    return store.write_quarantine(ar.quarantine_archive_docs(t.archive_docs))
+    return store.write_version("quarantine", ar.quarantine_archive_docs(t.archive_docs))
 
 
 # ---------------------------------------------------------------------------

@@ -3,16 +3,20 @@
 The store replaces the collector's folder of JSON files with Parquet tables
 partitioned by edition and day, so a job touches only the days it writes:
 
-* ``index`` and ``snapshot`` hold one JSON document per (edition, run_date)
-  and are written with dynamic partition overwrite: the written days are
-  replaced, every other day is untouched. A day rebuilt to nothing holds
-  ``{}`` rather than its old content.
+* ``index``, ``snapshot`` and ``published`` hold one JSON document per
+  (edition, run_date). The last write of a day counts, every other day is
+  untouched. A day rebuilt to nothing holds ``{}`` rather than its old content.
 * ``coverage`` holds one document per (edition, run_date, story_id). Stories
   of one day are saved in several runs (a run can stop half way), so the
   table is append-only and a later write of the same story wins on read.
 * ``manifest`` lists the artifacts written, appended only after the data
   they describe has been committed.
-* ``quarantine`` lists input documents that could not be loaded.
+* ``quarantine`` lists input documents that could not be loaded. Like other
+  tables that are replaced whole, each version has a folder of its own, and
+  ``versions`` says which one counts.
+
+No write changes or removes a file, so a frame that a job has returned stays
+readable, with the same rows, whatever runs afterwards.
 """
 
 from __future__ import annotations
@@ -25,14 +29,15 @@ from pyspark.sql import functions as F
 
 DAY = ["edition", "run_date"]
 
-DAY_DOC_SCHEMA = "doc string, edition string, run_date date"
+DAY_DOC_SCHEMA = "doc string, write_id bigint, edition string, run_date date"
 COVERAGE_SCHEMA = "story_id string, doc string, write_id bigint, edition string, run_date date"
 COVERAGE_ROWS_SCHEMA = (
     "edition string, run_date date, story_id string, story_url string, group_pos bigint, group_title string, "
     "link_pos bigint, wrapper_url string, article_url string, status string"
 )
 COVERAGE_ROWS_SCHEMA_COLUMNS = [c.split()[0] for c in COVERAGE_ROWS_SCHEMA.split(", ")]
-REPORT_SCHEMA = "edition string, run_date date, action string, rows_written bigint, write_id bigint"
+REPORT_SCHEMA = "edition string, run_date date, action string, input bigint, rows_written bigint, write_id bigint"
+VERSIONS_SCHEMA = "name string, write_id bigint"
 #: Status of a row that says that a story's earlier coverage no longer counts.
 FORGOTTEN = "forgotten"
 MANIFEST_SCHEMA = "edition string, run_date date, artifact string, action string, write_id bigint"
@@ -77,20 +82,36 @@ class SnapshotStore:
         small days together).
         """
         days = (days if days is not None else docs).select(*DAY).distinct()
+        write_id = self._write_id()
         rows = days.join(docs.select(*DAY, "doc"), DAY, "left").select(
-            F.coalesce("doc", F.lit("{}")).alias("doc"), *DAY
+            F.coalesce("doc", F.lit("{}")).alias("doc"), F.lit(write_id).alias("write_id"), *DAY
         )
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*DAY)
-            .parquet(self.path(table))
-        )
-        self.append_manifest(days, table, action)
-        return self.read_day_docs(table).join(days, DAY, "left_semi")
+        rows.write.mode("append").partitionBy(*DAY).parquet(self.path(table))
+        written = self._read(table, DAY_DOC_SCHEMA).filter(F.col("write_id") == write_id).select(*DAY, "doc")
+        self.append_manifest(written, table, action)
+        return written
 
     def read_day_docs(self, table: str) -> DataFrame:
-        return self._read(table, DAY_DOC_SCHEMA).select(*DAY, "doc")
+        """The last document of each day."""
+        rows = self._read(table, DAY_DOC_SCHEMA)
+        return rows.groupBy(*DAY).agg(F.max_by("doc", "write_id").alias("doc"))
+
+    # ------------------------------------------------------------------
+    # Tables that are replaced whole
+
+    def write_version(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace a table; returns the rows written."""
+        write_id = self._write_id()
+        path = self.path(f"{table}/{write_id}")
+        rows.write.parquet(path)
+        pointer = self.spark.createDataFrame([(table, write_id)], VERSIONS_SCHEMA)
+        pointer.coalesce(1).write.mode("append").parquet(self.path("versions"))
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def read_version(self, table: str) -> DataFrame:
+        """The table as last replaced."""
+        last = self._read("versions", VERSIONS_SCHEMA).filter(F.col("name") == table).agg(F.max("write_id")).first()[0]
+        return self.spark.read.parquet(self.path(f"{table}/{last}"))
 
     # ------------------------------------------------------------------
     # Coverage cache
@@ -120,24 +141,19 @@ class SnapshotStore:
         gone = gone.select(*DAY, "story_id", *blank, F.lit(FORGOTTEN).alias("status"), write_id.alias("write_id"))
         gone.write.mode("append").partitionBy(*DAY).parquet(self.path("coverage_rows"))
 
-    def read_rows(self, table: str) -> DataFrame:
-        """Rows of the last write of each day in a table of flat rows."""
-        rows = self.spark.read.parquet(self.path(table))
-        last = rows.groupBy(*DAY).agg(F.max("_write").alias("_write"))
-        return rows.join(last, [*DAY, "_write"], "left_semi").filter(~F.col("_marker")).drop("_write", "_marker")
-
     # ------------------------------------------------------------------
     # Report of refreshed days
 
     def append_report(self, rows: DataFrame) -> None:
-        """Record (edition, run_date, action, rows_written) of produced days."""
-        rows = rows.select(*DAY, "action", F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"))
+        """Record (edition, run_date, action, input, rows_written) of produced days."""
+        rows = rows.select(*DAY, "action", "input", F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"))
         rows.withColumn("write_id", F.lit(self._write_id())).write.mode("append").parquet(self.path("refresh_report"))
 
     def read_report(self) -> DataFrame:
         """The last record of each (edition, run_date, action)."""
         rows = self._read("refresh_report", REPORT_SCHEMA)
-        return rows.groupBy(*DAY, "action").agg(F.max_by("rows_written", "write_id").alias("rows_written"))
+        last = rows.groupBy(*DAY, "action").agg(F.max_by(F.struct("input", "rows_written"), "write_id").alias("last"))
+        return last.select(*DAY, "action", "last.*")
 
     def append_coverage_rows(self, rows: DataFrame) -> None:
         """Append flat coverage rows (one per story, group and link) under a new write id."""
@@ -146,12 +162,7 @@ class SnapshotStore:
 
     def read_coverage_rows(self) -> DataFrame:
         """Rows of the latest write of each (edition, run_date, story_id)."""
-        try:
-            rows = self.spark.read.parquet(self.path("coverage_rows"))
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            return self.spark.createDataFrame([], COVERAGE_ROWS_SCHEMA)
+        rows = self._read("coverage_rows", f"{COVERAGE_ROWS_SCHEMA}, write_id bigint")
         latest = rows.groupBy(*DAY, "story_id").agg(F.max("write_id").alias("write_id"))
         return rows.join(latest, [*DAY, "story_id", "write_id"], "left_semi").select(*COVERAGE_ROWS_SCHEMA_COLUMNS).filter(
             F.col("status").isNull() | (F.col("status") != FORGOTTEN)
@@ -175,7 +186,3 @@ class SnapshotStore:
 
     def read_manifest(self) -> DataFrame:
         return self._read("manifest", MANIFEST_SCHEMA)
-
-    def write_quarantine(self, rejected: DataFrame) -> DataFrame:
-        rejected.write.mode("overwrite").parquet(self.path("quarantine"))
-        return self.spark.read.parquet(self.path("quarantine"))
