@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from newsfold.operators import coverage as cov
 from newsfold.operators import pages as pg
 from newsfold.operators import redirects as rd
+from newsfold.operators import relations as rel
 from newsfold.operators import reports as rp
 from newsfold.operators import search as se
 from newsfold.operators import stories as st
@@ -347,10 +348,41 @@ def group_title_frequencies(spark, tables_dir):
     return rp.group_title_frequencies(distinct_group_links(spark, tables_dir))
 
 
+def story_threads(spark, tables_dir, max_df=50, min_shared=2):
+    """Stories joined into threads by the articles they share, over all days and editions."""
+    return rel.story_threads(_snapshot(_t(spark, tables_dir)), max_df, min_shared)
+
+
+def publisher_cocoverage(spark, tables_dir):
+    """Every two publishers of an edition that cover a story in common, and how far their choices overlap."""
+    return rel.publisher_cocoverage(_snapshot(_t(spark, tables_dir)))
+
+
+def article_catalog(spark, tables_dir):
+    """Every article ever collected: archived days from their file, the others rebuilt from pages."""
+    t = _t(spark, tables_dir)
+    return rel.article_catalog(ar.read_snapshots(t.archive_docs), ar.snapshot_days(t.archive_docs), _snapshot(t))
+
+
+def coverage_group_outages(spark, tables_dir):
+    """Periods in which a coverage group vanished from all stories of an edition."""
+    return rp.coverage_group_outages(_snapshot(_t(spark, tables_dir)))
+
+
+def publish_complete_days(spark, tables_dir):
+    """Publish the snapshots of complete days; returns what holds the others back."""
+    return daily.publish_complete_days(_t(spark, tables_dir), _store(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Redirect fallbacks
 
 
+def publisher_access_report(spark, tables_dir):
+    """How often each publisher was reached, refused access, showed a consent wall, timed out or failed."""
+    return rd.publisher_access_report(rd.attempt_results(rd.follow_redirects(_t(spark, tables_dir).redirect_hops)))
+
+
 def resolution_latency_daily(spark, tables_dir):
     """Time that requests took to resolve, per day and outcome."""
     return rd.resolution_latency_daily(_decisions(_t(spark, tables_dir)), _t(spark, tables_dir).redirect_hops)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsfold.functions.columns import url_host
+from newsfold.functions.columns import http_scheme, url_host
 from newsfold.operators.common import top_k
 
 WRAPPER_MARKER = "https://news.example/articles/"
@@ -26,7 +26,7 @@ def follow_redirects(hops: DataFrame) -> DataFrame:
     Copies of a row (same hop_id) do not change the result: the end hop is
     picked by (hop_no, hop_id) and hops counts distinct hop numbers.
     """
-    end = F.struct("url", "location", "error_kind", "error_text")
+    end = F.struct("url", "location", "error_kind", "error_text", "status")
     return (
         hops.groupBy("request_id", "attempt")
         .agg(
@@ -47,6 +47,7 @@ def follow_redirects(hops: DataFrame) -> DataFrame:
             F.col("_end.location").alias("end_location"),
             F.col("_end.error_kind").alias("error_kind"),
             F.col("_end.error_text").alias("error_text"),
+            F.col("_end.status").alias("http_status"),
             "first_logged",
             "last_logged",
         )
@@ -228,8 +229,39 @@ def resolution_latency_daily(decisions: DataFrame, hops: DataFrame) -> DataFrame
     )
 
 
+def publisher_access_report(results: DataFrame) -> DataFrame:
+    """How often each publisher let the collector in, refused it, showed a consent wall, timed out or failed.
+
+    ``results`` are attempts as from ``attempt_results``. Those that stayed at a
+    wrapper, and chains whose end was never logged, say nothing about a publisher. A
+    consent wall counts for the publisher that it stands before.
+    """
+    host = url_host(F.col("result_url"))
+    kind = F.col("error_kind")
+    outcome = (
+        F.when(host.startswith("consent."), "consent").when(kind == "timeout", "timeouts").when(kind.isNotNull(), "failed")
+        .when(F.col("http_status").isin(401, 403, 451), "refused").otherwise("reached")
+    )
+    ends = results.filter(~F.col("wrapped") & http_scheme(F.col("result_url")) & F.col("end_location").isNull())
+    rows = ends.select(F.regexp_replace(F.regexp_replace(host, r"^consent\.", ""), r"^www\.", "").alias("host"), outcome.alias("outcome"), "run_date")
+    counts = [F.count_if(F.col("outcome") == x).alias(x) for x in ("reached", "refused", "consent", "timeouts", "failed")]
+    reached = F.max(F.when(F.col("outcome") == "reached", F.col("run_date")))
+    return rows.filter("host is not null").groupBy("host").agg(F.count(F.lit(1)).alias("attempts"), *counts, reached.alias("last_reached"))
+
+
 # ---------------------------------------------------------------------------
-# Fallbacks from captured interstitial pages
+# Targets hidden in messages and in captured interstitial pages
+
+
+def unwrap_error_pages(messages: DataFrame, param: str = "u") -> DataFrame:
+    """The URL that a browser could not load, from the address of its error page in ``messages(message)``.
+
+    It is decoded once, and a plus sign stays one: error pages escape spaces as ``%20``.
+    Null if the message has no such parameter; bytes that are not UTF-8 become replacement characters.
+    """
+    pattern = rf"[?&]{param}=([^&#\s]*)"
+    value = F.regexp_replace(F.regexp_extract("message", pattern, 1), r"\+", "%2B")
+    return messages.select("message", F.when(F.col("message").rlike(pattern), F.try_url_decode(value)).alias("target_url"))
 
 
 def unwrap_urls(urls: DataFrame, param: str = "next_url", host_prefix: str = "consent.") -> DataFrame:

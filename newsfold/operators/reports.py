@@ -248,6 +248,56 @@ def group_title_frequencies(groups: DataFrame) -> DataFrame:
     )
 
 
+def coverage_group_outages(snapshot: DataFrame) -> DataFrame:
+    """Periods in which a kind of coverage group was on no story of an edition, counted in collected days.
+
+    A title's days are numbered among the edition's collected ones, so an
+    outage is a jump in these numbers, and days without a collection neither
+    break nor lengthen it.
+    """
+    rows = snapshot.filter(F.col("article_url").isNotNull()).select("edition", "group_title", "run_date").distinct()
+    numbered = F.row_number().over(Window.partitionBy("edition").orderBy("run_date"))
+    days = rows.select("edition", "run_date").distinct().withColumn("_no", numbered)
+    last = days.groupBy("edition").agg(F.max("_no").alias("_end"))
+    title = Window.partitionBy("edition", "group_title")
+    present = rows.join(days, ["edition", "run_date"]).join(last, "edition").select(
+        "edition", "group_title", "_no", "_end", F.lead("_no").over(title.orderBy("_no")).alias("_next"),
+        F.count(F.lit(1)).over(title).alias("days_present"),
+    )
+    gaps = present.select("*", (F.col("_no") + 1).alias("_a"), (F.coalesce("_next", F.col("_end") + 1) - 1).alias("_b")).filter("_b >= _a")
+    day = lambda no, name: days.select("edition", F.col("_no").alias(no), F.col("run_date").alias(name))
+    return gaps.join(day("_a", "first_day"), ["edition", "_a"]).join(day("_b", "last_day"), ["edition", "_b"]).select(
+        "edition", "group_title", "first_day", "last_day", (F.col("_b") - F.col("_a") + 1).cast("long").alias("days"),
+        F.col("_next").isNull().alias("ongoing"), "days_present",
+    )
+
+
+def day_faults(index: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Everything that a day lacks: sections without a valid page, stories without coverage, links without a target."""
+    none = F.lit(None).cast("string")
+    sections = index.filter(F.col("section_state").isin("invalid_url", "missing_page")).select(
+        "edition", "run_date", F.col("section_state").alias("fault"), "section_pos", "section", none.alias("story_id"), none.alias("group_title"),
+        F.lit(None).cast("long").alias("link_pos"), F.col("section_url").alias("url"),
+    ).distinct()
+    stories = snapshot.filter(F.col("status").isin("missing_coverage", "unresolved")).select(
+        "edition", "run_date", F.col("status").alias("fault"), "section_pos", "section", "story_id", "group_title", "link_pos", F.col("story_url").alias("url")
+    )
+    return sections.unionByName(stories)
+
+
+def day_completeness(index: DataFrame, faults: DataFrame) -> DataFrame:
+    """Per day of the index, how many sections, stories and links are at fault; ``published`` if none is."""
+    sections = F.count_distinct(F.when(F.col("fault").isin("invalid_url", "missing_page"), F.col("section_pos")))
+    found = faults.groupBy("edition", "run_date").agg(
+        sections.alias("bad_sections"), F.count_distinct(F.when(F.col("fault") == "missing_coverage", F.col("story_id"))).alias("missing_stories"),
+        F.count_if(F.col("fault") == "unresolved").alias("unresolved_links"), F.count(F.lit(1)).alias("_faults"),
+    )
+    days = index.select("edition", "run_date").distinct().join(found, ["edition", "run_date"], "left")
+    return days.select(
+        "edition", "run_date", _zero("bad_sections"), _zero("missing_stories"), _zero("unresolved_links"), F.col("_faults").isNull().alias("published")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Archive checks
 

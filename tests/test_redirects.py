@@ -113,3 +113,19 @@ def test_unwrap_consent_urls(spark):
     assert got["https://consent.pub.example/c?next_url=%ZZbad"][1] is False
     assert got["https://consent.pub.example/c?other=1"][1] is False
     assert got["https://pub.example/x?next_url=https%3A%2F%2Fy"][1] is False
+
+
+def test_error_pages_and_publisher_access(spark):
+    messages = spark.createDataFrame([("about:neterror?e=x&u=a%2Bb+c%20d&c=U",), ("no address",), ("?u=%E9",), ("?u=",)], "message string")
+    assert [r.target_url for r in rd.unwrap_error_pages(messages).collect()] == ["a+b+c d", None, "\ufffd", ""]
+    day = dt.date(2026, 1, 5)
+    schema = "result_url string, wrapped boolean, end_location string, error_kind string, http_status int, run_date date"
+    rows = [
+        ("https://www.a.example/1", False, None, None, 200, day), ("https://A.example:443/2", False, None, None, 404, day + dt.timedelta(1)),
+        ("https://consent.www.a.example/", False, None, "timeout", None, day), ("https://u@a.example/", False, None, None, 403, day),
+        ("https://a.example/", False, None, "timeout", None, day), ("https://a.example/", False, None, "request_error", 200, day),
+        ("https://a.example/", False, "https://b.example/", None, 302, day), ("https://a.example/", True, None, None, 200, day),
+        ("ftp://a.example/", False, None, None, 200, day), (None, False, None, "no_request", None, day), ("http://b.example", False, None, None, 451, day),
+    ]
+    found = sorted(map(tuple, rd.publisher_access_report(spark.createDataFrame(rows, schema)).collect()))
+    assert found == [("a.example", 6, 2, 1, 1, 1, 1, day + dt.timedelta(1)), ("b.example", 1, 0, 1, 0, 0, 0, None)]
