@@ -1,15 +1,15 @@
 """Benchmark passages in documents, found through a positional index.
 
-The index holds, for the rarest terms of every benchmark passage, each position
-at which documents have them, with the words around. Looking up a passage reads
-the list of its rarest term, shifts it to where the passage would start, and
-intersects it with the passage's other terms at their offsets. A match by
-proximity may lack some terms, so one more term than that is looked up.
+The index holds every position at which documents have the terms that are
+looked up: the rarest ones of each passage. Their lists, each shifted by
+the term's place in the passage, are intersected by document, and only
+documents where enough of them meet are read again to compare the words
+there. What is shuffled are positions; a text moves once at most, and never per word.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsfold.llm.staging import drop_documents, stage, words_of
@@ -18,90 +18,115 @@ from newsfold.llm.staging import drop_documents, stage, words_of
 WINDOW = 10
 #: Share of a passage's different words, in percent, that must lie around one of its rarest for a match by proximity.
 NEAR = 90
+#: Terms of a passage that have to meet in a document, if it has as many.
+MEET = 2
 
 
 def passages(items: DataFrame, width: int = WINDOW) -> DataFrame:
-    """``item_id, words, size`` for every run of ``width`` words of ``items(item_id, text, ...)``.
+    """``item_id, passage, words`` for every run of ``width`` words of ``items(item_id, text, ...)``, ``passage`` being a hash of it.
 
     An item with fewer words, but not none, is one passage.
     """
     listed = items.select("item_id", words_of(F.col("text")).alias("all")).filter(F.size("all") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("all") - width + 1))
     cut = listed.select("item_id", "all", F.explode(starts).alias("start"))
-    return cut.select("item_id", F.slice("all", F.col("start"), F.lit(width)).alias("words")).distinct().withColumn("size", F.size("words"))
+    words = cut.select("item_id", F.slice("all", F.col("start"), F.lit(width)).alias("words")).distinct()
+    return words.select("item_id", F.xxhash64("words").alias("passage"), "words")
 
 
-def _anchored(windows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Passages with each of the terms to look up, its place, and its ``rank`` from the rarest over all documents.
+def _lookups(windows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``passage, rank, offset, term, needed``: the terms to look up for each passage, from the rarest over all documents.
 
-    Of the terms looked up, a match by proximity lacks all but one at most.
+    A match by proximity may lack some terms, so ``needed`` of them are left in any match.
     """
-    terms = stage(windows.select(F.explode("words").alias("term")).distinct(), "benchmark-terms")
+    different = windows.select("passage", "words").dropDuplicates(["passage"])
+    terms = different.select(F.explode("words").alias("term")).distinct()
     # The outer form: the other one splits every text twice, to leave out those without words.
-    tokens = docs.select(F.explode_outer(words_of(F.col("text"))).alias("term"))
-    frequency = tokens.join(terms, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    each = windows.select("item_id", "words", "size", F.explode(F.array_distinct("words")).alias("term")).join(frequency, "term", "left")
-    offset = (F.array_position("words", F.col("term")) - 1).cast("int").alias("offset")
-    terms = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), offset, "term"))).alias("terms")
-    few = F.slice("terms", F.lit(1), F.floor(F.size("terms") * (100 - NEAR) / 100).cast("int") + 1)
-    ranked = each.groupBy("item_id", "words", "size").agg(terms).select("item_id", "words", "size", F.posexplode(few).alias("rank", "x"))
-    return ranked.select("item_id", "words", "size", "rank", "x.offset", "x.term", "x.n")
-
-
-def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> tuple[DataFrame, DataFrame]:
-    """The documents, numbered, and where they have passages of ``items``.
-
-    The first result has a row for each row of ``docs(doc_id, text, ...)``:
-    ``row, doc_id, text_hash, n_words``. The second has ``row, item_id,
-    passage, start, size, exact``, ``passage`` being a hash of its words: exact occurrences of a passage, and places where
-    most of its words lie close together in any order.
+    counts = docs.select(F.explode_outer(words_of(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    each = different.select("passage", "words", F.explode(F.array_distinct("words")).alias("term")).join(counts.join(terms, "term", "left_semi"), "term", "left")
+    place = (F.array_position("words", F.col("term")) - 1).cast("int").alias("offset")
+    found = each.groupBy("passage").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), place, "term"))).alias("terms"))
+    lacking = F.floor(F.size("terms") * (100 - NEAR) / 100).cast("int")
+    few = found.select("passage", lacking.alias("lacking"), F.slice("terms", F.lit(1), lacking + MEET).alias("terms"))
+    return few.select("passage", (F.size("terms") - F.col("lacking")).alias("needed"), F.posexplode("terms").alias("rank", "x")).select(
+        "passage", "needed", "rank", "x.offset", "x.term"
+    )
+
+
+def _document() -> Column:
+    """A row's id and text as one key; nulls equal nulls, and repeated rows have the same."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
+
+
+def _compared(words: Column, met: Column, width: int) -> Column:
+    """Where a text has each passage of ``met`` exactly, and whether it has most of its words close together elsewhere."""
+
+    def judge(found: Column) -> Column:
+        start = lambda hit: hit["position"] - hit["offset"]
+        exact = lambda hit: (start(hit) >= 0) & (F.slice(words, F.greatest(start(hit), F.lit(0)) + 1, F.size(found["words"])) == found["words"])
+        first = lambda hit: F.greatest(hit["position"] - width + 1, F.lit(0))
+        around = lambda hit: F.slice(words, first(hit) + 1, hit["position"] + width - first(hit))
+        close = lambda hit: 100 * F.size(F.array_intersect(found["words"], around(hit))) >= NEAR * F.size(F.array_distinct(found["words"]))
+        return F.struct(
+            found["passage"].alias("passage"), F.size(found["words"]).alias("size"),
+            F.array_distinct(F.transform(F.filter(found["hits"], exact), start)).alias("starts"),
+            F.exists(found["hits"], lambda hit: ~exact(hit) & close(hit)).alias("near"),
+        )
+
+    return F.transform(met, judge)
+
+
+def find_passages(docs: DataFrame, windows: DataFrame, width: int = WINDOW) -> DataFrame:
+    """``doc, passage, size, starts, near`` for each document of ``docs(doc_id, text, ...)`` and passage of ``windows`` that match.
+
+    ``starts`` are the words at which the passage occurs exactly; ``near`` tells
+    whether most of its words lie close together somewhere else, in any order.
     """
-    windows = stage(_anchored(passages(items, width), docs), "passages")
-    # Terms that no document has lead nowhere.
-    windows = windows.filter("n > 0").drop("n")
-    terms = stage(windows.select("term").distinct().withColumn("listed", F.lit(True)), "rarest-terms")
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("all"))
-    tokens = numbered.select("row", "doc_id", "text_hash", F.size("all").alias("n_words"), "all", F.posexplode_outer("all").alias("position", "term"))
-    first = F.greatest(F.lit(0), F.col("position") - width + 1)
-    around = F.when(F.col("listed"), F.slice("all", first + 1, F.col("position") + width - first))
-    head = F.coalesce("position", F.lit(0)) == 0
-    index = tokens.join(terms, "term", "left").filter(F.col("listed") | head)
-    kept = [F.when(head, F.col(c)).alias(c) for c in ("doc_id", "text_hash", "n_words")]
-    index = stage(index.select("row", *kept, head.alias("head"), "listed", "term", "position", first.alias("first"), around.alias("around")), "positional-index")
-
-    found = index.filter("listed").select("row", "term", "position", "first", "around").join(windows, "term")
-    start = F.col("position") - F.col("offset")
-    there = F.slice("around", F.greatest(start - F.col("first"), F.lit(0)) + 1, F.col("size"))
-    exact = (start >= F.col("first")) & (there == F.col("words"))
-    close = 100 * F.size(F.array_intersect("words", "around")) >= NEAR * F.size(F.array_distinct("words"))
-    matches = found.select("row", "item_id", F.xxhash64("words").alias("passage"), "rank", start.alias("start"), "size", exact.alias("exact"), close.alias("close"))
-    return index.filter("head").select("row", "doc_id", "text_hash", "n_words"), matches.filter("if(exact, rank = 0, close)").drop("rank", "close")
+    lookups = stage(_lookups(windows, docs), "lookups")
+    terms = stage(lookups.select("term").distinct(), "rarest-terms")
+    # The key comes first, so that it is made once a text and not once a word.
+    split = docs.select(_document(), words_of(F.col("text")).alias("all"))
+    postings = split.select("doc", F.posexplode_outer("all").alias("position", "term"))
+    index = stage(postings.join(terms, "term").select("term", "doc", "position"), "positional-index")
+
+    hits = index.join(lookups, "term").groupBy("doc", "passage", "needed").agg(
+        F.bit_or(F.expr("shiftleft(1, rank)")).alias("ranks"), F.collect_set(F.struct("position", "offset")).alias("hits")
+    )
+    met = hits.filter(F.bit_count("ranks") >= F.col("needed")).select("doc", "passage", "hits")
+    met = met.join(windows.select("passage", "words").dropDuplicates(["passage"]), "passage")
+    met = stage(met.groupBy("doc").agg(F.collect_list(F.struct("passage", "words", "hits")).alias("met")), "candidates")
+    # A function of the word array, so that a text is split once however often its words are used.
+    once = F.array(words_of(F.col("text")))
+    found = docs.select(_document(), "text").join(met, "doc").select("doc", F.transform(once, lambda words: _compared(words, F.col("met"), width))[0].alias("found"))
+    return found.select("doc", F.inline("found")).filter("near or size(starts) > 0").distinct()
 
 
 def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> DataFrame:
     """What of each row of ``docs(doc_id, text, ...)`` occurs in ``items(item_id, text, ...)``.
 
     Returns ``doc_id, text_hash, n_words, n_hit, n_near, item_ids``: words,
-    words inside an exact passage of ``width`` words of an item, different passages
+    words inside an exact passage of ``width`` words of an item, passages
     whose words are close together without being exact, and the ids of the
     items with exact passages as sorted strings. Null texts have no words,
     items without an id count as hits only, and repeated rows keep their
     rows. Other columns are not read.
     """
-    rows, matches = find_passages(docs, items, width)
-    matches = stage(matches, "matches")
-    exact = matches.filter("exact")
-    spans = exact.groupBy("row", "start").agg(F.max(F.col("start") + F.col("size")).alias("end"))
-    earlier = Window.partitionBy("row").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    windows = stage(passages(items, width), "passages")
+    matches = stage(find_passages(docs, windows, width), "matches")
+    exact = matches.select("doc", "passage", "size", F.explode("starts").alias("start"))
+    spans = exact.groupBy("doc", "start").agg(F.max(F.col("start") + F.col("size")).alias("end"))
+    earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     new = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))))
-    hit = spans.select("row", new.alias("new")).groupBy("row").agg(F.sum("new").alias("n_hit"))
-    names = exact.groupBy("row").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
-    near = matches.filter("not exact").groupBy("row").agg(F.count_distinct(F.struct("item_id", "passage")).alias("n_near"))
-    found = hit.join(names, "row", "full").join(near, "row", "full")
-    return rows.join(found, "row", "left").select(
-        "doc_id",
-        "text_hash",
-        F.col("n_words").cast("long").alias("n_words"),
+    hit = spans.select("doc", new.alias("new")).groupBy("doc").agg(F.sum("new").alias("n_hit"))
+    owners = windows.select("passage", "item_id")
+    names = matches.filter(F.size("starts") > 0).join(owners, "passage").groupBy("doc").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
+    near = matches.filter("near").join(owners, "passage").groupBy("doc").agg(F.count(F.lit(1)).alias("n_near"))
+    found = stage(hit.join(names, "doc", "full").join(near, "doc", "full"), "contaminated")
+    rows = docs.select(_document(), F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
+    return rows.join(found, "doc", "left").select(
+        "doc.doc_id",
+        "doc.text_hash",
+        "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
@@ -111,4 +136,4 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> Dat
 def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> DataFrame:
     """``docs`` without those that hold an exact passage of an item."""
     dropped = contamination(docs, items, width).filter("n_hit > 0").select("doc_id", "text_hash")
-    return drop_documents(docs, stage(dropped, "contaminated-documents"))
+    return drop_documents(docs, stage(dropped.distinct(), "contaminated-documents"))

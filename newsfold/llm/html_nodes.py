@@ -18,6 +18,8 @@ SPACE = re.compile(r"[ \t\n\r\f\v\xa0]+")
 
 #: Elements whose content is not text of the page.
 SILENT = frozenset("script style noscript template svg iframe object select textarea title annotation annotation-xml video audio canvas".split())
+#: Those of them that often lack an end tag; they end with the element around them.
+MEDIA = frozenset("object video audio canvas".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 FORMULA = frozenset("math menclose mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 INLINE = FORMULA | frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -45,6 +47,22 @@ def _names(attributes: str) -> str:
     return " ".join(x.strip("\"'") for x in ATTRIBUTE.findall(attributes)).lower() if attributes else ""
 
 
+def _media_end(html: str, at: int, tag: str, parent: str) -> int:
+    """Where the content of a media element ends: after its end tag, or before that of its parent."""
+    inner = 0
+    for found in re.compile(rf"<(/?)({tag}|{parent})\b[^>]*>", re.IGNORECASE).finditer(html, at):
+        if found[2].lower() == tag:
+            if found[1]:
+                return found.end()
+        elif not found[1]:
+            inner += 1
+        elif inner:
+            inner -= 1
+        else:
+            return found.start()
+    return at
+
+
 def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The block elements of a page, parents first, and its texts in page order with their elements.
 
@@ -97,6 +115,9 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         if attributes.endswith("/") and (tag == "svg" or tag in FORMULA):
             continue  # only in drawings and formulas does the slash close an element
+        if tag in MEDIA:
+            at = _media_end(html, at, tag, open_tags[-1][0])
+            continue
         if tag in SILENT:
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)

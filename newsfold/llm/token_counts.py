@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -61,7 +62,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str | None = None) -> D
         data = file.read()
     version = hashlib.sha256(data).hexdigest()
     cache = cache or new_folder(spark, "token-counts")
-    spark.createDataFrame([], CACHE).write.mode("append").parquet(cache)
+    # Runs write to folders of their own: a job that ends cleans up the folder it wrote to.
+    own = f"{cache}/run={uuid.uuid4().hex}"
+    spark.createDataFrame([], CACHE).write.parquet(f"{own}-start")
 
     def known() -> DataFrame:
         counts = spark.read.schema(CACHE).parquet(cache).filter(F.col("tokenizer") == version)
@@ -77,7 +80,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str | None = None) -> D
         misses = misses.join(before, "digest", "left_anti")
     encode = partial(_encode, name=tokenizer, model=spark.sparkContext.broadcast(data))
     counted = misses.select("digest", "text").mapInArrow(encode, "digest string, n_tokens bigint")
-    counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
+    counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.parquet(own)
 
     rows = docs.select("doc_id", F.sha2(text, 256).alias("digest"), F.octet_length(text).cast("long").alias("n_bytes"))
-    return rows.join(known(), "digest").select("doc_id", "n_bytes", "n_tokens")
+    missing = F.raise_error(F.concat(F.lit("no token count in the cache for text "), "digest")).cast("long")
+    return rows.join(known(), "digest", "left").select("doc_id", "n_bytes", F.coalesce("n_tokens", missing).alias("n_tokens"))
