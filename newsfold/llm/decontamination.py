@@ -89,10 +89,12 @@ def find_passages(docs: DataFrame, windows: DataFrame, width: int = WINDOW) -> D
     postings = split.select("doc", F.posexplode_outer("all").alias("position", "term"))
     index = stage(postings.join(terms, "term").select("term", "doc", "position"), "positional-index")
 
-    hits = index.join(lookups, "term").groupBy("doc", "passage", "needed").agg(
-        F.bit_or(F.expr("shiftleft(1, rank)")).alias("ranks"), F.collect_set(F.struct("position", "offset")).alias("hits")
-    )
-    met = hits.filter(F.bit_count("ranks") >= F.col("needed")).select("doc", "passage", "hits")
+    hits = index.join(lookups, "term")
+    # Which terms a document has of each passage is one number, summed up where its postings lie.
+    ranks = hits.groupBy("doc", "passage").agg(F.bit_or(F.expr("shiftleft(1, rank)")).alias("ranks"), F.max("needed").alias("needed"))
+    enough = stage(ranks.filter(F.bit_count("ranks") >= F.col("needed")).select("doc", "passage"), "enough-terms")
+    places = hits.join(enough, ["doc", "passage"], "left_semi")
+    met = places.groupBy("doc", "passage").agg(F.collect_set(F.struct("position", "offset")).alias("hits"))
     met = met.join(windows.select("passage", "words").dropDuplicates(["passage"]), "passage")
     met = stage(met.groupBy("doc").agg(F.collect_list(F.struct("passage", "words", "hits")).alias("met")), "candidates")
     # A function of the word array, so that a text is split once however often its words are used.
