@@ -1,10 +1,10 @@
 """Benchmark passages in documents, found through a positional index.
 
 The index holds every position at which documents have the terms that are
-looked up: the rarest ones of each passage. Their lists, each shifted by
-the term's place in the passage, are intersected by document, and only
-documents where enough of them meet are read again to compare the words
-there. What is shuffled are positions; a text moves once at most, and never per word.
+looked up, the rarest ones of each passage, with the words around. Looking up a
+passage reads the list of such a term, shifts it to where the passage would start,
+and intersects it with the passage's other terms at their offsets. Positions are
+found first, so that a text moves once at most, and never per word.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from newsfold.llm.staging import drop_documents, stage, words_of
 WINDOW = 10
 #: Share of a passage's different words, in percent, that must lie around one of its rarest for a match by proximity.
 NEAR = 90
-#: Terms of a passage that have to meet in a document, if it has as many.
-MEET = 2
 
 
 def passages(items: DataFrame, width: int = WINDOW) -> DataFrame:
@@ -35,9 +33,9 @@ def passages(items: DataFrame, width: int = WINDOW) -> DataFrame:
 
 
 def _lookups(windows: DataFrame, docs: DataFrame) -> DataFrame:
-    """``passage, rank, offset, term, needed``: the terms to look up for each passage, from the rarest over all documents.
+    """``passage, words, rank, offset, term``: the terms to look up for each passage, from the rarest over all documents.
 
-    A match by proximity may lack some terms, so ``needed`` of them are left in any match.
+    A match by proximity may lack some terms, so one more than that is looked up.
     """
     different = windows.select("passage", "words").dropDuplicates(["passage"])
     terms = different.select(F.explode("words").alias("term")).distinct()
@@ -45,12 +43,9 @@ def _lookups(windows: DataFrame, docs: DataFrame) -> DataFrame:
     counts = docs.select(F.explode_outer(words_of(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     each = different.select("passage", "words", F.explode(F.array_distinct("words")).alias("term")).join(counts.join(terms, "term", "left_semi"), "term", "left")
     place = (F.array_position("words", F.col("term")) - 1).cast("int").alias("offset")
-    found = each.groupBy("passage").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), place, "term"))).alias("terms"))
-    lacking = F.floor(F.size("terms") * (100 - NEAR) / 100).cast("int")
-    few = found.select("passage", lacking.alias("lacking"), F.slice("terms", F.lit(1), lacking + MEET).alias("terms"))
-    return few.select("passage", (F.size("terms") - F.col("lacking")).alias("needed"), F.posexplode("terms").alias("rank", "x")).select(
-        "passage", "needed", "rank", "x.offset", "x.term"
-    )
+    found = each.groupBy("passage", "words").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), place, "term"))).alias("terms"))
+    few = F.slice("terms", F.lit(1), F.floor(F.size("terms") * (100 - NEAR) / 100).cast("int") + 1)
+    return found.select("passage", "words", F.posexplode(few).alias("rank", "x")).select("passage", "words", "rank", "x.offset", "x.term")
 
 
 def _document() -> Column:
@@ -58,49 +53,37 @@ def _document() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
 
 
-def _compared(words: Column, met: Column, width: int) -> Column:
-    """Where a text has each passage of ``met`` exactly, and whether it has most of its words close together elsewhere."""
+def positional_index(docs: DataFrame, terms: DataFrame, width: int = WINDOW) -> DataFrame:
+    """``doc, term, position, first, around``: where documents have ``terms(term)``, with the words from ``first`` around."""
+    # The key comes first, so that it is made once a text and not once a word.
+    split = docs.select(_document(), words_of(F.col("text")).alias("all"))
+    postings = split.select("doc", F.posexplode_outer("all").alias("position", "term")).join(terms, "term")
+    places = stage(postings.groupBy("doc").agg(F.collect_set("position").alias("positions")), "positions")
 
-    def judge(found: Column) -> Column:
-        start = lambda hit: hit["position"] - hit["offset"]
-        exact = lambda hit: (start(hit) >= 0) & (F.slice(words, F.greatest(start(hit), F.lit(0)) + 1, F.size(found["words"])) == found["words"])
-        first = lambda hit: F.greatest(hit["position"] - width + 1, F.lit(0))
-        around = lambda hit: F.slice(words, first(hit) + 1, hit["position"] + width - first(hit))
-        close = lambda hit: 100 * F.size(F.array_intersect(found["words"], around(hit))) >= NEAR * F.size(F.array_distinct(found["words"]))
-        return F.struct(
-            found["passage"].alias("passage"), F.size(found["words"]).alias("size"),
-            F.array_distinct(F.transform(F.filter(found["hits"], exact), start)).alias("starts"),
-            F.exists(found["hits"], lambda hit: ~exact(hit) & close(hit)).alias("near"),
-        )
+    def posting(words: Column, position: Column) -> Column:
+        first = F.greatest(position - width + 1, F.lit(0))
+        around = F.slice(words, first + 1, position + width - first)
+        return F.struct(F.get(words, position).alias("term"), position.alias("position"), first.alias("first"), around.alias("around"))
 
-    return F.transform(met, judge)
+    # A function of the word array, so that a text is split once however often its words are used.
+    once = F.transform(F.array(words_of(F.col("text"))), lambda words: F.transform("positions", lambda position: posting(words, position)))
+    return docs.select(_document(), "text").join(places, "doc").select("doc", F.inline(once[0]))
 
 
 def find_passages(docs: DataFrame, windows: DataFrame, width: int = WINDOW) -> DataFrame:
-    """``doc, passage, size, starts, near`` for each document of ``docs(doc_id, text, ...)`` and passage of ``windows`` that match.
+    """``doc, passage, size, start, exact`` for each place where ``docs(doc_id, text, ...)`` have a passage of ``windows``.
 
-    ``starts`` are the words at which the passage occurs exactly; ``near`` tells
-    whether most of its words lie close together somewhere else, in any order.
+    These are exact occurrences, and places where most of a passage's words lie close together in any order.
     """
     lookups = stage(_lookups(windows, docs), "lookups")
     terms = stage(lookups.select("term").distinct(), "rarest-terms")
-    # The key comes first, so that it is made once a text and not once a word.
-    split = docs.select(_document(), words_of(F.col("text")).alias("all"))
-    postings = split.select("doc", F.posexplode_outer("all").alias("position", "term"))
-    index = stage(postings.join(terms, "term").select("term", "doc", "position"), "positional-index")
-
-    hits = index.join(lookups, "term")
-    # Which terms a document has of each passage is one number, summed up where its postings lie.
-    ranks = hits.groupBy("doc", "passage").agg(F.bit_or(F.expr("shiftleft(1, rank)")).alias("ranks"), F.max("needed").alias("needed"))
-    enough = stage(ranks.filter(F.bit_count("ranks") >= F.col("needed")).select("doc", "passage"), "enough-terms")
-    places = hits.join(enough, ["doc", "passage"], "left_semi")
-    met = places.groupBy("doc", "passage").agg(F.collect_set(F.struct("position", "offset")).alias("hits"))
-    met = met.join(windows.select("passage", "words").dropDuplicates(["passage"]), "passage")
-    met = stage(met.groupBy("doc").agg(F.collect_list(F.struct("passage", "words", "hits")).alias("met")), "candidates")
-    # A function of the word array, so that a text is split once however often its words are used.
-    once = F.array(words_of(F.col("text")))
-    found = docs.select(_document(), "text").join(met, "doc").select("doc", F.transform(once, lambda words: _compared(words, F.col("met"), width))[0].alias("found"))
-    return found.select("doc", F.inline("found")).filter("near or size(starts) > 0").distinct()
+    found = stage(positional_index(docs, terms, width), "positional-index").join(lookups, "term")
+    start = F.col("position") - F.col("offset")
+    there = F.slice("around", F.greatest(start - F.col("first"), F.lit(0)) + 1, F.size("words"))
+    exact = (start >= F.col("first")) & (there == F.col("words"))
+    close = 100 * F.size(F.array_intersect("words", "around")) >= NEAR * F.size(F.array_distinct("words"))
+    matches = found.select("doc", "passage", "rank", F.size("words").alias("size"), start.alias("start"), exact.alias("exact"), close.alias("close"))
+    return matches.filter("if(exact, rank = 0, close)").drop("rank", "close").distinct()
 
 
 def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> DataFrame:
@@ -115,14 +98,14 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW) -> Dat
     """
     windows = stage(passages(items, width), "passages")
     matches = stage(find_passages(docs, windows, width), "matches")
-    exact = matches.select("doc", "passage", "size", F.explode("starts").alias("start"))
+    exact = matches.filter("exact")
     spans = exact.groupBy("doc", "start").agg(F.max(F.col("start") + F.col("size")).alias("end"))
     earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     new = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))))
     hit = spans.select("doc", new.alias("new")).groupBy("doc").agg(F.sum("new").alias("n_hit"))
     owners = windows.select("passage", "item_id")
-    names = matches.filter(F.size("starts") > 0).join(owners, "passage").groupBy("doc").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
-    near = matches.filter("near").join(owners, "passage").groupBy("doc").agg(F.count(F.lit(1)).alias("n_near"))
+    names = exact.select("doc", "passage").distinct().join(owners, "passage").groupBy("doc").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
+    near = matches.filter("not exact").select("doc", "passage").distinct().join(owners, "passage").groupBy("doc").agg(F.count(F.lit(1)).alias("n_near"))
     found = stage(hit.join(names, "doc", "full").join(near, "doc", "full"), "contaminated")
     rows = docs.select(_document(), F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
     return rows.join(found, "doc", "left").select(
