@@ -6,11 +6,11 @@ links to publisher URLs, nests daily snapshots, keeps an archive that can
 be refreshed in batch or as a stream, and audits it for gaps.
 """
 
-__all__ = ["jobs"]
-
 import sys
 
 from pyspark import cloudpickle
 
+__all__ = ["jobs"]
+
 # Tasks carry this package's code along, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
