@@ -44,6 +44,16 @@ def usable(html: Column, final_url: Column) -> Column:
     return html.isNotNull() & ~is_consent(html) & ~is_challenge(final_url)
 
 
+def is_cut_off(html: Column) -> Column:
+    """Whether a page ends before ``</html>``; null for null."""
+    return ~html.rlike(r"(?iU)</html>\s*\z")
+
+
+def one_spaced(text: Column) -> Column:
+    """``text`` with one space for each run of Unicode white space."""
+    return F.regexp_replace(text, r"(?U)\s+", " ")
+
+
 def url_host(url: Column, strip_www: bool = False) -> Column:
     """Lower-cased host of an http(s) URL: authority without user info and port."""
     authority = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)

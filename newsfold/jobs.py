@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsfold.operators import coverage as cov
+from newsfold.operators import headlines as hl
 from newsfold.operators import pages as pg
 from newsfold.operators import redirects as rd
 from newsfold.operators import relations as rel
@@ -23,6 +24,7 @@ from newsfold.operators import stories as st
 from newsfold.plans import daily
 from newsfold.session import store_root
 from newsfold.sources import archive as ar
+from newsfold.sources.scratch import written
 from newsfold.sources.store import SnapshotStore
 from newsfold.sources.tables import Tables
 from newsfold.streaming import streams
@@ -580,6 +582,36 @@ def force_rebuild_day(spark, tables_dir, run_date=None, edition=None, allow_past
                                    allow_past)
 
 
+def resume_interrupted_days(spark, tables_dir):
+    """The daily job, then coverage from later days for stories that it could not collect in full."""
+    store = _store(spark, tables_dir)
+    return daily.resume_interrupted_days(store, daily.run_daily(_t(spark, tables_dir), store))
+
+
+# ---------------------------------------------------------------------------
+# Headlines
+
+
+def article_headlines(spark, tables_dir):
+    """Every wording of every article's headline, with the first and last page that showed it."""
+    t = _t(spark, tables_dir)
+    return hl.article_headlines(t.captures, _resolved(t))
+
+
+def daily_headlines(spark, tables_dir):
+    """The day's stories to read: section, place, headline, and how many publishers and articles cover them."""
+    t = _t(spark, tables_dir)
+    index = written(_index(t), "story-index")
+    snapshot = cov.daily_snapshot_build(t.captures, t.tab_targets, _resolved(t), t.excluded_stories, index=index)
+    return hl.daily_headlines(t.captures, pg.extract_sections(t.captures, t.tab_targets), index, snapshot)
+
+
+def search_headlines(spark, tables_dir, k=10):
+    """The ``k`` collected articles that answer each uploaded search request best."""
+    requests = se.read_search_requests(_t(spark, tables_dir).search_batches)
+    return hl.search_headlines(requests, article_headlines(spark, tables_dir), k)
+
+
 def stream_capture_counts(spark, tables_dir, max_files=None):
     root = store_root(spark, tables_dir, "stream_capture_counts")
     return streams.stream_capture_counts(spark, tables_dir, root, max_files=max_files)

@@ -168,6 +168,32 @@ def snapshot_from_coverage(index: DataFrame, coverage: DataFrame) -> DataFrame:
 # Nesting for the JSON sinks
 
 
+def resumed_coverage(snapshot: DataFrame) -> DataFrame:
+    """``snapshot`` with stories whose collection broke off covered as on the next day that has them whole.
+
+    A listing broke off if it has no coverage or an unresolved link. It takes all
+    coverage of the story's first complete listing on a later day of the
+    edition, and ``source_day`` says which; what it has stays if there is none.
+    """
+    listing = ["edition", "run_date", "section_pos", "story_pos"]
+    taken = ["group_pos", "group_title", "link_pos", "article_url", "status"]
+    broken = F.coalesce(F.bool_or(F.col("status").isin("missing_coverage", "unresolved")), F.lit(False))
+    excluded = F.coalesce(F.bool_or(F.col("status") == "excluded"), F.lit(False))
+    listings = snapshot.groupBy(*listing, "section", "story_url", "story_id").agg(broken.alias("_broken"), excluded.alias("_excluded"))
+    whole = F.min(F.when(~F.col("_broken") & ~F.col("_excluded"), F.struct("run_date", "section_pos", "story_pos")))
+    days = listings.groupBy("edition", "story_id", "run_date").agg(whole.alias("_whole"))
+    later = Window.partitionBy("edition", "story_id").orderBy("run_date").rowsBetween(1, Window.unboundedFollowing)
+    days = days.withColumn("_source", F.first("_whole", ignorenulls=True).over(later)).filter("_source is not null")
+
+    resumed = listings.filter("_broken").join(days, ["edition", "story_id", "run_date"])
+    place = {f"_{name}": F.col(f"_source.{name}") for name in listing[1:]}
+    resumed = resumed.withColumns(place).select(*listing, "section", "story_url", "story_id", *place)
+    coverage = snapshot.select("edition", *[F.col(name).alias(f"_{name}") for name in listing[1:]], *taken)
+    replaced = resumed.join(coverage, ["edition", *place]).select(*SNAPSHOT_COLUMNS, F.col("_run_date").alias("source_day"))
+    kept = snapshot.join(resumed.select(*listing), listing, "left_anti")
+    return kept.select(*SNAPSHOT_COLUMNS, F.col("run_date").alias("source_day")).unionByName(replaced)
+
+
 def _ordered_object(entries, pos: str, key: str, value: str):
     """JSON-ready ordered map from an array of structs sorted by ``pos``."""
     ordered = F.array_sort(entries, lambda a, b: F.when(a[pos] < b[pos], -1).when(a[pos] > b[pos], 1).otherwise(0))

@@ -20,6 +20,8 @@ from newsfold.functions.columns import (
     contains_ci,
     is_challenge,
     is_consent,
+    is_cut_off,
+    one_spaced,
     usable,
     utc_midnight_micros,
 )
@@ -78,10 +80,10 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages.repartition(parse_partitions(spark), "capture_id")
 
 
-def usable_pages(captures: DataFrame, kind: str) -> DataFrame:
-    """All usable captures of one kind, to be parsed where they are read."""
+def usable_pages(captures: DataFrame, kind: str, *more: str) -> DataFrame:
+    """All usable captures of one kind, to be parsed where they are read; ``more`` names further columns."""
     wanted = (F.col("kind") == kind) & usable(F.col("html"), F.col("final_url"))
-    return spread(captures.filter(wanted).select("capture_id", "edition", "run_date", "url", "final_url", "html"))
+    return spread(captures.filter(wanted).select("capture_id", "edition", "run_date", "url", "final_url", "html", *more))
 
 
 def of_pages(parsed: DataFrame, pages: DataFrame, *position: str) -> DataFrame:
@@ -166,6 +168,32 @@ def extract_links(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return _parse_stage(pages.filter(F.col("html").isNotNull()), keep, fields, _links_of)
 
 
+def _headlines_of(tree, base):
+    links = H.anchors(tree, base)
+    # A repeated group title takes the links of its last group, as in the day's coverage.
+    covered = {href for group in dict(H.coverage_candidates(tree, base)).values() for href in group}
+    for pos, (href, text, _) in enumerate(links):
+        if href and text:
+            yield pos, href, text, href in covered, pos == len(links) - 1
+
+
+def headline_links(pages: DataFrame, keep: list[str]) -> DataFrame:
+    """Anchors that lead somewhere and read as something: link_pos, href, headline, covered.
+
+    ``covered`` says whether one of the page's coverage groups has the link. The
+    last anchor of a page that was cut off is left out, since its text may have been cut too.
+    """
+    fields = [
+        T.StructField("link_pos", T.LongType()),
+        T.StructField("href", T.StringType()),
+        T.StructField("headline", T.StringType()),
+        T.StructField("covered", T.BooleanType()),
+        T.StructField("_last", T.BooleanType()),
+    ]
+    found = _parse_stage(pages.withColumn("_cut", is_cut_off(F.col("html"))), [*keep, "_cut"], fields, _headlines_of)
+    return found.filter("not (_cut and _last)").drop("_cut", "_last").withColumn("headline", one_spaced(F.col("headline")))
+
+
 def _tabs_of(tree, base):
     names = H.hub_tabs(tree)
     if not names:
@@ -336,7 +364,7 @@ def late_capture_report(captures: DataFrame) -> DataFrame:
 
 def truncated_page_report(captures: DataFrame) -> DataFrame:
     """Pages cut off before ``</html>``; latest_truncated counts chosen pages among them."""
-    trunc = F.col("html").isNotNull() & ~F.col("html").rlike(r"(?iU)</html>\s*\z")
+    trunc = F.col("html").isNotNull() & is_cut_off(F.col("html"))
     order = Window.partitionBy(*PAGE_KEY).orderBy(
         F.col("_usable").desc(), F.col("fetched_at").desc(), F.col("capture_id").desc()
     )
