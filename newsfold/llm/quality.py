@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsfold.llm.staging import stage
@@ -23,6 +23,8 @@ from newsfold.llm.words import SPACES, hash_words, mix, slices, text_bytes
 BUCKETS = 1 << 16
 #: Labelled documents that the models and the cut are fitted on, at most.
 LABELLED = 200_000
+#: N-grams that a text's mean weight stands for in the draw, whatever its length: texts a fiftieth apart differ by a factor of e.
+EVIDENCE = 50
 #: Parts of the labelled documents. Each is judged by a model of the others, as documents without a label are.
 FOLDS = 5
 
@@ -116,6 +118,15 @@ def importance_weights(docs: DataFrame, graded: DataFrame) -> DataFrame:
     return hashed.mapInArrow(partial(_score, ratios=spark.sparkContext.broadcast(ratios)), kinds)
 
 
+def drawn(log_weight: Column, seed: Column) -> Column:
+    """``log_weight`` plus Gumbel noise for a row's ``doc_id`` and ``text_hash``.
+
+    The k rows for which it is largest are k draws by weight without replacement.
+    """
+    uniform = (F.pmod(F.xxhash64(seed, F.col("doc_id").cast("string"), "text_hash"), F.lit(2**40)) + 0.5) / 2**40
+    return log_weight - F.log(-F.log(uniform))
+
+
 def _largest(scores: DataFrame, k: int) -> DataFrame:
     """The ``k`` rows with the largest ``score``, by narrowing down the value that the last of them has."""
     low, high = scores.agg(F.min("score"), F.max("score")).first()
@@ -143,8 +154,9 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     are the target. The sample's size k is the number of documents whose
     weight per n-gram lies above the value that best parts the two grades,
     where a good document lost counts ten times a bad one kept. For this, graded
-    documents weigh what they would without a grade. The k largest
-    of weight plus Gumbel noise are taken. Returns ``doc_id, text_hash,
+    documents weigh what they would without a grade. The k documents are drawn
+    without replacement, each by the weight that EVIDENCE n-grams like its own
+    have. So chance decides near the cut and hardly ever far from it. Returns ``doc_id, text_hash,
     log_weight, n_grams, score, kept``. Without usable labels (both grades,
     and good texts in two folds), all are kept;
     texts without words are not. A ``doc_id`` graded twice counts as 0 if any
@@ -165,10 +177,7 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
         kept = (~good).sum() - np.concatenate([[0], np.cumsum(~good[order])[:-1]])
         best = int(np.argmin(10 * lost + kept))
         cut = float(value[order[best]]) if best == 0 else float(value[order[best - 1 : best + 1]].mean())
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), "text_hash"), F.lit(2**40)) + 0.5) / 2**40
-    gumbel = -F.log(-F.log(uniform))
-    # The noise is scaled as the weights are: by the length of the text.
-    score = F.col("per_gram") + gumbel / F.greatest("n_grams", F.lit(1))
+    score = drawn(EVIDENCE * F.col("per_gram"), F.lit(seed))
     scored = stage(weights.withColumn("score", score).drop("per_gram", "unseen_weight"), "scores")
     able = scored.filter("n_grams > 0")
     k = able.filter(F.col("log_weight") / F.col("n_grams") >= cut).count()
