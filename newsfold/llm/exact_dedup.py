@@ -25,6 +25,8 @@ from newsfold.llm.words import text_bytes
 
 #: Bits of a fingerprint; two different texts that share one are told apart by their bytes.
 BITS = 48
+#: Rows whose fingerprints one task compares, about.
+OWNED = 1 << 23
 
 
 def golomb_encode(values: np.ndarray) -> bytes:
@@ -118,7 +120,7 @@ def _suspects(batches: Iterator[pa.RecordBatch], marked) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(keep)), pa.array([texts[i] for i in keep], pa.binary())], ["doc_id", "text"])
 
 
-def exact_copies(docs: DataFrame, owners: int = 256) -> DataFrame:
+def exact_copies(docs: DataFrame, owners: int | None = None) -> DataFrame:
     """For each row of ``docs(doc_id, text, ...)``, which row of its equal texts stays.
 
     Texts are equal when identical after lower-casing A-Z; null counts as
@@ -126,10 +128,11 @@ def exact_copies(docs: DataFrame, owners: int = 256) -> DataFrame:
     ``keep_id`` is the group's largest ``doc_id``. A null ``doc_id`` is never
     the largest unless the group has no other. Rows that repeat the kept
     ``doc_id`` and text are one document, and all say ``kept``. Other columns
-    are not read. ``owners`` is the number of fingerprint ranges; raise it
-    when one range of all fingerprints no longer fits a task.
+    are not read. ``owners`` is the number of fingerprint ranges, by default
+    enough for OWNED rows in each.
     """
     spark = docs.sparkSession
+    owners = owners or max(256, -(-docs.count() // OWNED))
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sent = stage(docs.mapInArrow(partial(_send, owners=owners), f"part int, doc_id {id_type}, text_hash bigint, fingerprint bigint, digest binary, owner int, message binary"), "fingerprints")
