@@ -34,19 +34,34 @@ _ISC = "Permission to use, copy, modify, and/or distribute this software for any
 def _gnu(name: str, version: str) -> list[str]:
     """The short notice of a GNU license, and the header that its text recommends."""
     header = f"you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation"
-    return [f"licensed under the GNU {name}, version {version}", f"{header}; either version {version} of the License, or (at your option) any later version", f"{header}, version {version}"]
+    return [f"licensed under the GNU {name}, version {version}", f"under the terms of the GNU {name}, version {version}", f"version {version} of the GNU {name}", f"{header}; either version {version} of the License, or (at your option) any later version", f"{header}, version {version}"]
+
+
+def _creative(variant: str, name: str) -> dict[str, list[str]]:
+    """Notices of all versions of a Creative Commons license, by SPDX identifier."""
+    ports = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+    return {f"CC-{variant}-{v}": [f"Licensed under CC {variant} {v}", f"licensed under a Creative Commons {name} {v} {port} License"] for v, port in ports.items()}
+
+
+def _plain(name: str) -> list[str]:
+    """Usual ways to put a text under a license that has one version, or whose name states it."""
+    return [f"{verb} under the {name}" for verb in ("Released", "Licensed", "Distributed", "Available")] + [f"under the terms of the {name}"]
 
 
 #: Public license notices as they stand in texts, by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at", "distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."],
+    "Apache-2.0": [*_plain("Apache License, Version 2.0"), "you may not use this file except in compliance with the License. You may obtain a copy of the License at", "distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."],
     "AGPL-3.0": _gnu("Affero General Public License", "3"),
     "BSD-2-Clause": [_BSD, _BSD_2, _BSD_2 + _BSD_END],
     "BSD-3-Clause": [_BSD, _BSD_3, _BSD_3 + _BSD_END],
     "CC0-1.0": ["Creative Commons CC0 1.0 Universal", "has waived all copyright and related or neighboring rights to", "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    **_creative("BY", "Attribution"),
+    **_creative("BY-NC", "Attribution-NonCommercial"),
+    **_creative("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    **_creative("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    **_creative("BY-ND", "Attribution-NoDerivatives"),
+    **_creative("BY-SA", "Attribution-ShareAlike"),
+    "BSL-1.0": [*_plain("Boost Software License, Version 1.0"), "Boost Software License - Version 1.0 - August 17th, 2003", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"],
     "GPL-1.0": _gnu("General Public License", "1"),
     "GPL-2.0": _gnu("General Public License", "2"),
     "GPL-3.0": _gnu("General Public License", "3"),
@@ -56,9 +71,10 @@ NOTICES = {
     "EPL-1.0": ["made available under the terms of the Eclipse Public License v1.0"],
     "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0", "made available under the terms of the Eclipse Public License v2.0", "made available under the terms of the Eclipse Public License v. 2.0"],
     "ISC": [_ISC, f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies. {_AS_IS}"],
-    "MIT": ["Released under the MIT License", "Licensed under the MIT License", _MIT],
+    "MIT": [*_plain("MIT License"), _MIT],
     "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/ Software distributed under the License is distributed on an \"AS IS\" basis, WITHOUT WARRANTY OF ANY KIND, either express or implied."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."],
     "Unlicense": ["This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software"],
 }
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from newsfold.llm.licenses import find_licenses
+import random
+import re
+
+from newsfold.llm.licenses import NOTICES, TELLING, find_licenses
 
 
 def _licenses(spark, texts: list[str]) -> list[list[str]]:
@@ -35,3 +38,33 @@ def test_headers_texts_and_identifier_lines(spark):
         "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, in any form.": ["Unlicense"],
     }
     assert _licenses(spark, list(expected)) == list(expected.values())
+
+
+def test_ways_to_name_a_license(spark):
+    expected = {
+        "It is distributed under the terms of the MIT license.": ["MIT"],
+        "Text licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": ["CC-BY-NC-SA-4.0"],
+        "Photo: licensed under CC BY-ND 4.0": ["CC-BY-ND-4.0"],
+        "Photo: licensed under CC BY-ND 3.0": ["CC-BY-ND-3.0"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "Use it under the terms of the GNU General Public License version 2 only": ["GPL-2.0"],
+        "These are the terms of the lease, and the general public may read them.": [],
+    }
+    assert _licenses(spark, list(expected)) == list(expected.values())
+
+
+def test_notices_with_a_changed_word_are_found_as_by_a_full_scan(spark):
+    words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+    runs = lambda w: {tuple(w[i : i + 3]) for i in range(len(w) - 2)}
+    rng, texts, names = random.Random(5), [], []
+    filler = [f"filler{i}" for i in range(50)]
+    for name, notices in NOTICES.items():
+        for notice in map(words, notices):
+            free = [i for i, word in enumerate(notice) if word not in TELLING and not word.isdigit()]
+            for place in rng.sample(free, min(3, len(free))):
+                changed = [*notice[:place], "changed", *notice[place + 1 :]]
+                if len(runs(changed) & runs(notice)) >= 0.8 * len(runs(notice)):
+                    texts.append(" ".join([*rng.choices(filler, k=30), *changed, *rng.choices(filler, k=30)]))
+                    names.append(name)
+    found = _licenses(spark, texts)
+    assert len(texts) > 80 and sum(name in own for name, own in zip(names, found)) >= 0.9 * len(texts)
