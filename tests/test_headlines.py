@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 from newsfold.operators.coverage import SNAPSHOT_COLUMNS, resumed_coverage
 from newsfold.operators.headlines import article_headlines, daily_headlines, search_headlines
+from newsfold.session import shared_dir
 
 from .crawl import D, story_page
 from .test_daily import CAPTURE_SCHEMA, STO
@@ -63,6 +65,42 @@ def test_search_ranks_by_rare_words_within_a_site(spark):
     ]
 
 
+def test_search_finds_the_same_in_small_blocks(spark):
+    words = ["storm", "öland", "vote", "port", "grid"]
+    shown = [(f"https://{'www.' * (i % 2)}pub.example/{i:02}", " ".join(w for j, w in enumerate(words) if i >> j & 1)) for i in range(32)]
+    asked = [(1, i, f"{a} {b}", "pub.example", True) for i, (a, b) in enumerate(zip(words, words[1:]))]
+    asked.append((1, 9, " ".join(words), "www.pub.example", True))
+    requests = spark.createDataFrame(asked, "batch_id long, request_pos long, query string, domain string, valid boolean")
+    headlines = spark.createDataFrame(shown, "article_url string, headline string")
+    rows = [sorted(map(tuple, search_headlines(requests, headlines, k=9, block=n).collect())) for n in (3, 1000)]
+    assert rows[0] == rows[1]
+    one = math.log(1 + 32 / 16)
+    having = {url: set(text.split()) for url, text in shown}
+    for _, pos, query, site, _ in asked:
+        scored = [(-len(having[url] & set(query.split())), url) for url in having if site in url]
+        best = [(url, round(-n * one, 9)) for n, url in sorted(scored)[:9] if n]
+        assert [(r[3], round(r[4], 9)) for r in rows[0] if r[1] == pos] == best
+
+
+def test_search_adds_up_very_long_queries(spark):
+    text = " ".join(f"w{i}" for i in range(9000))
+    requests = spark.createDataFrame([(1, 0, text, "pub.example", True)], "batch_id long, request_pos long, query string, domain string, valid boolean")
+    headlines = spark.createDataFrame([("https://pub.example/a", "w0"), ("https://pub.example/b", text)], "article_url string, headline string")
+    found = search_headlines(requests, headlines).orderBy("rank").collect()
+    assert [(r.article_url, round(r.score, 6)) for r in found] == [("https://pub.example/b", round(math.log(2) + 8999 * math.log(3), 6)), ("https://pub.example/a", round(math.log(2), 6))]
+
+
+def test_search_passes_on_few_articles_for_a_request(spark):
+    shown = [(f"https://pub.example/{i:04}", "storm") for i in range(2000)]
+    asked = [(1, i, f"storm word{i}", "pub.example", True) for i in range(50)]
+    requests = spark.createDataFrame(asked, "batch_id long, request_pos long, query string, domain string, valid boolean")
+    folder = Path(shared_dir(spark)) / "newsfold-scratch"
+    before = set(folder.glob("search-scores-*"))
+    search_headlines(requests, spark.createDataFrame(shown, "article_url string, headline string"), k=3)
+    (scores,) = set(folder.glob("search-scores-*")) - before
+    assert spark.read.parquet(str(scores)).count() == 50 * 3
+
+
 def test_broken_off_stories_take_the_next_whole_coverage(spark):
     day = lambda n: dt.date(2026, 1, n)
     place = lambda n, pos, story: ("en-E00", day(n), 0, "World", pos, STO + story, story)
