@@ -10,6 +10,15 @@ def _pages(spark, n):
     return spark.createDataFrame(rows, "capture_id long, final_url string, html string")
 
 
+def test_tasks_grow_with_the_html(spark, monkeypatch):
+    monkeypatch.setattr(pg, "TASK_BYTES", 100)
+    pages = _pages(spark, 200).repartition(8)  # as many splits as a small table needs
+    size = sum(len(r.html) for r in pages.collect())
+    assert pg.spread(pages).rdd.getNumPartitions() == -(-size // 100)
+    monkeypatch.setattr(pg, "TASK_BYTES", 10**6)
+    assert pg.spread(pages).rdd.getNumPartitions() == 8
+
+
 def test_a_task_holds_the_rows_of_few_pages(spark, monkeypatch):
     pages = _pages(spark, 500)
     monkeypatch.setattr(type(pages), "mapInArrow", lambda self, run, schema: run)
