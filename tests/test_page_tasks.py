@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from newsfold.operators import pages as pg
 
 
@@ -19,6 +21,19 @@ def test_tasks_grow_with_the_html(spark, monkeypatch):
     assert pg.spread(pages).rdd.getNumPartitions() == 8
 
 
+def test_pages_of_one_row_group_are_dealt_over_tasks(spark, monkeypatch, scratch):
+    _pages(spark, 2000).coalesce(1).write.parquet(scratch + "/pages")
+    monkeypatch.setattr(pg, "TASK_BYTES", 20_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        scanned = spark.read.parquet(scratch + "/pages")
+        sizes = lambda pages: [r.n for r in pages.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("html")).alias("n")).collect()]
+        assert scanned.rdd.getNumPartitions() >= 8 and len(sizes(scanned)) == 1
+        assert max(sizes(pg.spread(scanned))) <= 2 * pg.TASK_BYTES
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_a_task_holds_the_rows_of_few_pages(spark, monkeypatch):
     pages = _pages(spark, 500)
     monkeypatch.setattr(type(pages), "mapInArrow", lambda self, run, schema: run)
